@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.operators import files as file_ops
-from payguard.operators import quality, reports
+from payguard.operators import analytics, quality, reports, sketches
 from payguard.operators import transactions as txn
 from payguard.plans.layers import Landing, read_table
 
@@ -163,3 +163,89 @@ def fraud_split(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
 
 def available_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.available_dates(_gold(spark, data_dir))
+
+
+# --- analytics -------------------------------------------------------------------------
+
+
+def quarantine_by_reason_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.quarantine_by_reason_day(quarantine_reasons(spark, data_dir))
+
+
+def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.file_quality(_landing(spark, data_dir).validated_batch())
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.duplicate_deliveries(_landing(spark, data_dir).accepted_batch())
+
+
+def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.late_lines(_landing(spark, data_dir).accepted_batch())
+
+
+def flag_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.flag_confusion(_silver(spark, data_dir))
+
+
+def fraud_by_type_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fraud_by_type_day(_silver(spark, data_dir))
+
+
+def rolling_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rolling_fraud_rate(_gold(spark, data_dir))
+
+
+def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.day_over_day(_gold(spark, data_dir))
+
+
+def sender_day_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.sender_day_velocity(_silver(spark, data_dir))
+
+
+def receiver_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.receiver_fan_in(_silver(spark, data_dir))
+
+
+def transfer_then_cash_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.transfer_then_cash_out(_silver(spark, data_dir))
+
+
+def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.balance_reconciliation(_silver(spark, data_dir))
+
+
+def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.risk_score_histogram(_silver(spark, data_dir))
+
+
+def month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.month_summary(_silver(spark, data_dir))
+
+
+def fraud_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fraud_senders(_silver(spark, data_dir))
+
+
+def new_senders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.new_senders_per_day(_silver(spark, data_dir))
+
+
+# --- sketches and samples ---------------------------------------------------------------
+
+
+def approx_unique_accounts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_unique_accounts_daily(_silver(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_amount_quantiles(_silver(spark, data_dir))
+
+
+def heavy_hitter_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_receivers(_silver(spark, data_dir))
+
+
+def sample_by_type(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    return sketches.sample_by_type(_silver(spark, data_dir), fraction, seed)
