@@ -4,6 +4,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payguard.operators import files as file_ops
 from payguard.operators import transactions as txn
@@ -31,6 +32,10 @@ class Landing:
             os.path.join(data_dir, "payment_lines.parquet"),
         )
 
+    def lines_for(self, paths: list[str]) -> DataFrame:
+        """Lines of the given files (a pushed-down IN filter on the path)."""
+        return self.lines.filter(F.col("file_path").isin(paths))
+
     def accepted_batch(self) -> DataFrame:
         """All lines of accepted files in bronze shape (keyed, dated)."""
         return txn.keyed_batch(file_ops.accepted_lines(self.lines, self.listing))
@@ -46,5 +51,20 @@ class Landing:
         return daily_summary(self.silver())
 
 
+@dataclass(frozen=True)
+class CsvLanding:
+    """A landing area in raw form: folders of headed CSV files."""
+
+    spark: SparkSession
+    folders: tuple
+
+    @property
+    def listing(self) -> DataFrame:
+        return landing.list_folders(self.spark, self.folders)
+
+    def lines_for(self, paths: list[str]) -> DataFrame:
+        return landing.read_csv_lines(self.spark, paths)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))

@@ -249,3 +249,42 @@ def heavy_hitter_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_by_type(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     return sketches.sample_by_type(_silver(spark, data_dir), fraction, seed)
+
+
+# --- dashboard and ad hoc SQL ------------------------------------------------------------
+
+LAYER_VIEWS = ("bronze_transactions", "silver_transactions", "gold_fraud_daily_summary")
+DEFAULT_LAYER_SQL = (
+    "SELECT g.ingestion_date, g.total_transactions, count(s.transaction_id) AS silver_rows, "
+    "g.total_frauds, g.fraud_amount "
+    "FROM gold_fraud_daily_summary g JOIN silver_transactions s USING (ingestion_date) "
+    "GROUP BY g.ingestion_date, g.total_transactions, g.total_frauds, g.fraud_amount"
+)
+
+
+def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold as the dashboard reads it, newest day first."""
+    gold = _gold(spark, data_dir).withColumn("gold_processed_timestamp", F.current_timestamp())
+    return reports.dashboard_feed(gold)
+
+
+def layer_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three layers derived from the landing tables, by their table names."""
+    landing = _landing(spark, data_dir)
+    silver = landing.silver()
+    return {
+        "bronze_transactions": landing.accepted_batch(),
+        "silver_transactions": silver,
+        "gold_fraud_daily_summary": analytics_gold(silver),
+    }
+
+
+def analytics_gold(silver: DataFrame) -> DataFrame:
+    from payguard.operators.summary import daily_summary as summarize
+
+    return summarize(silver)
+
+
+def sql_over_layers(spark: SparkSession, data_dir: str, query: str = DEFAULT_LAYER_SQL) -> DataFrame:
+    """Ad hoc SQL against the named bronze, silver and gold tables."""
+    return reports.sql_over_layers(spark, layer_views(spark, data_dir), query)
