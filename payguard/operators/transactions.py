@@ -6,7 +6,7 @@ A *batch* is a DataFrame of lines in bronze shape: the eleven raw fields plus
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payguard.functions.features import full_depletion, high_value, risk_score, type_risk
@@ -15,9 +15,6 @@ from payguard.functions.rules import Rule, violations
 from payguard.schemas import RAW_COLUMNS, SILVER_COLUMNS
 
 VIOLATIONS = "violations"
-_ORDER = "_delivery_order"
-# line_no occupies the low 31 bits of the delivery order; the file's rank the rest.
-_LINE_BITS = 31
 
 
 def keyed_batch(lines: DataFrame) -> DataFrame:
@@ -77,38 +74,23 @@ def valid_lines(validated: DataFrame) -> DataFrame:
     return validated.join(rejected_keys(validated), "transaction_id", "left_anti")
 
 
-def _with_delivery_order(validated: DataFrame) -> DataFrame:
-    """Add a long that orders lines by (ingestion_date, source_file, line_no).
-
-    Files are ranked once (one row per file, so the ranking is tiny) and the
-    rank is packed above the line number. Comparing one long lets the
-    per-key maximum run as a hash aggregate with map-side combining.
-    """
-    files = validated.select("source_file", "ingestion_date").distinct()
-    ranked = files.withColumn(
-        "_file_rank", F.row_number().over(Window.orderBy("ingestion_date", "source_file")).cast("long")
-    )
-    order = F.shiftleft(F.col("_file_rank"), _LINE_BITS) + F.col("line_no").cast("long")
-    return validated.join(ranked, ["source_file", "ingestion_date"]).withColumn(_ORDER, order).drop("_file_rank")
-
-
 def surviving_lines(validated: DataFrame) -> DataFrame:
     """One line per key among valid lines: the latest delivery wins.
 
     Latest means the greatest ingestion_date, then the greatest source_file,
-    then the greatest line_no. Per key, one aggregation finds the winning
-    delivery and whether any line of the key is invalid; it is combined on
-    the map side, so a key repeated across a third of all rows still
-    shuffles one row per task. The winners are then matched back on
-    (key, delivery), which is unique per line and so spreads evenly.
+    then the greatest line_no, which is exactly the order of a struct that
+    starts with those three fields. One aggregation per key takes that
+    maximum and notes whether any line of the key is invalid (such keys are
+    dropped whole). The aggregation is partial on the map side, so a key
+    repeated across a third of all rows still shuffles one row per task, and
+    the batch is scanned once.
     """
-    ordered = _with_delivery_order(validated)
-    per_key = ordered.groupBy("transaction_id").agg(
-        F.max(_ORDER).alias(_ORDER),
+    winner = F.struct("ingestion_date", "source_file", "line_no", *RAW_COLUMNS)
+    per_key = validated.groupBy("transaction_id").agg(
+        F.max(winner).alias("_winner"),
         F.max(F.size(VIOLATIONS)).alias("_broken"),
     )
-    winners = per_key.filter(F.col("_broken") == 0).select("transaction_id", _ORDER)
-    return ordered.join(winners, ["transaction_id", _ORDER], "left_semi").drop(_ORDER)
+    return per_key.filter(F.col("_broken") == 0).select("transaction_id", "_winner.*")
 
 
 def scored_transactions(survivors: DataFrame) -> DataFrame:
