@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.operators import files as file_ops
-from payguard.operators import analytics, quality, reports, sketches
+from payguard.operators import analytics, graph, quality, reports, sketches
 from payguard.operators import transactions as txn
 from payguard.plans.layers import Landing, read_table
 
@@ -288,3 +288,18 @@ def analytics_gold(silver: DataFrame) -> DataFrame:
 def sql_over_layers(spark: SparkSession, data_dir: str, query: str = DEFAULT_LAYER_SQL) -> DataFrame:
     """Ad hoc SQL against the named bronze, silver and gold tables."""
     return reports.sql_over_layers(spark, layer_views(spark, data_dir), query)
+
+
+# --- payment graph ------------------------------------------------------------------------
+
+
+def account_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.transfer_components(_silver(spark, data_dir))
+
+
+def account_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.account_rank(_silver(spark, data_dir))
+
+
+def fraud_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.fraud_exposure_hops(_silver(spark, data_dir))
