@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.operators import files as file_ops
-from payguard.operators import analytics, graph, quality, reports, sketches
+from payguard.operators import analytics, graph, model, quality, reports, sketches
 from payguard.operators import transactions as txn
 from payguard.plans.layers import Landing, read_table
 
@@ -303,3 +303,14 @@ def account_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.fraud_exposure_hops(_silver(spark, data_dir))
+
+
+# --- learned views ------------------------------------------------------------------------
+
+
+def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.fraud_model_scores(_silver(spark, data_dir))
+
+
+def sender_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.sender_behaviour_clusters(_silver(spark, data_dir))
