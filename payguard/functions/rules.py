@@ -62,8 +62,11 @@ def violations(rules: Sequence[Rule] | None = None) -> Column:
     """Array of the codes of every rule a row breaks, sorted, empty if none.
 
     All rules are evaluated in one projection, so validating a batch is a
-    single scan with no shuffle.
+    single scan with no shuffle. The array is a concatenation of one-element
+    or empty arrays in code order, which stays inside generated code (no
+    per-row lambda).
     """
-    rules = default_rules() if rules is None else list(rules)
-    codes = [F.when(F.coalesce(rule.broken, F.lit(False)), F.lit(rule.code)) for rule in rules]
-    return F.array_sort(F.array_compact(F.array(*codes)))
+    rules = sorted(default_rules() if rules is None else list(rules), key=lambda rule: rule.code)
+    none = F.array().cast("array<string>")
+    parts = [F.when(F.coalesce(rule.broken, F.lit(False)), F.array(F.lit(rule.code))).otherwise(none) for rule in rules]
+    return F.concat(*parts)
