@@ -20,35 +20,48 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component_id`` where component_id is the least id of the component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    least label among itself and its neighbours, then the label of its
-    label. Labels only decrease and stay inside the component, so the fixed
-    point is the component minimum; jumping makes the rounds grow with the
-    logarithm of the diameter rather than the diameter.
+    Star contraction: a round first links every node's larger neighbours to
+    its least neighbour, then every node's smaller neighbours likewise. Both
+    steps keep the components, and the links shrink towards one star per
+    component around its least node, in about the logarithm of the longest
+    path rounds. The loop ends when a round leaves the links as they were.
     """
-    adjacency = checkpointed(_undirected(edges))
-    labels = checkpointed(nodes.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_iterations):
-        heard = adjacency.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        proposed = checkpointed(labels.unionByName(heard).groupBy("id").agg(F.min("label").alias("label")))
-        of_label = proposed.select(F.col("id").alias("label"), F.col("label").alias("_label_of_label"))
-        jumped = proposed.join(of_label, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_label_of_label"), F.col("label"))).alias("label")
-        )
-        updated = checkpointed(jumped)
-        previous = labels.select("id", F.col("label").alias("_previous"))
-        changed = updated.join(previous, "id").filter(F.col("label") != F.col("_previous")).limit(1).count()
-        labels = updated
-        if changed == 0:
+    links = checkpointed(
+        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .filter(F.col("src") != F.col("dst"))
+        .distinct()
+    )
+    digest = (F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")))
+    before = links.agg(*digest).first()
+    while before[0]:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        links = checkpointed(_to_least(_to_least(both, larger=True), larger=False).distinct())
+        after = links.agg(*digest).first()
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    return labels.select("id", F.col("label").alias("component_id"))
+        before = after
+    roots = links.select(F.col("src").alias("id"), F.col("dst").alias("_root"))
+    return (
+        nodes.select("id")
+        .distinct()
+        .join(roots, "id", "left")
+        .select("id", F.coalesce("_root", "id").alias("component_id"))
+    )
+
+
+def _to_least(links: DataFrame, larger: bool) -> DataFrame:
+    """Link each node's neighbours (only its larger ones, or all) and itself to the least among them."""
+    least = links.groupBy("src").agg(F.min("dst").alias("_least")).withColumn("_least", F.least("_least", "src"))
+    if larger:
+        moved = links.join(least, "src").filter(F.col("dst") > F.col("src"))
+        return moved.select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+    moved = links.join(least, "src").filter(F.col("dst") != F.col("_least"))
+    return moved.select(F.col("dst").alias("src"), F.col("_least").alias("dst")).unionByName(
+        least.select("src", F.col("_least").alias("dst"))
+    )
 
 
 def pagerank(

@@ -35,3 +35,12 @@ def test_components_on_made_up_edges(spark):
     nodes = edges.selectExpr("src AS id").union(edges.selectExpr("dst AS id"))
     got = {r.id: r.component_id for r in graph.connected_components(nodes, edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x", "z": "z"}
+
+
+def test_components_of_a_long_shuffled_chain(spark):
+    # Made-up accounts: one chain of 5,000 whose names are in random order along it.
+    names = [int(x) for x in np.random.default_rng(3).permutation(5000)]
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "src long, dst long")
+    nodes = spark.range(5002)
+    got = {r.id: r.component_id for r in graph.connected_components(nodes, edges).collect()}
+    assert got == {i: 0 for i in range(5000)} | {5000: 5000, 5001: 5001}
