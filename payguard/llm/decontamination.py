@@ -89,6 +89,18 @@ class Leaks:
         return found
 
 
+def item_blocks(
+    benchmark: DataFrame, shortest: int, block_chars: int, item_column: str = "item_id", item_text: str = "text"
+) -> Iterator[list[tuple]]:
+    """The items long enough to prove a leak, normalized, in blocks of about so many characters."""
+    items = benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text).alias("item"))
+    chars = items.agg(F.coalesce(F.sum(F.length("item")), F.lit(0))).first()[0]
+    blocks = 1 + chars // block_chars
+    for block in range(blocks):
+        own = items.filter(F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == block).collect()
+        yield [(r.item_id, short) for r in own if len(short := normalized(r.item)) >= shortest]
+
+
 def leaked_items(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -109,16 +121,10 @@ def leaked_items(
     its rows, as does a repeated text.
     """
     source = documents.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
-    items = benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text).alias("item"))
-    types = [f.dataType.simpleString() for f in (source.schema["doc_id"], items.schema["item_id"])]
-    chars = items.agg(F.coalesce(F.sum(F.length("item")), F.lit(0))).first()[0]
-    blocks = 1 + chars // block_chars
-    context = documents.sparkSession.sparkContext
+    types = [source.schema["doc_id"].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()]
 
-    def against(block: int) -> DataFrame:
-        own = items.filter(F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == block).collect()
-        own = [(r.item_id, short) for r in own if len(short := normalized(r.item)) >= shortest]
-        shared = context.broadcast((own, pa.array([i for i, _ in own])))
+    def against(own: list[tuple]) -> DataFrame:
+        shared = source.sparkSession.sparkContext.broadcast((own, pa.array([i for i, _ in own])))
 
         def found(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, ids = shared.value
@@ -138,4 +144,30 @@ def leaked_items(
         names = ["doc_id", "item_id", "distance", "start", "item_chars"]
         return source.mapInArrow(found, f"doc_id {types[0]}, item_id {types[1]}, {HIT_FIELDS}")
 
-    return reduce(DataFrame.unionByName, [against(b) for b in range(blocks)])
+    blocks = item_blocks(benchmark, shortest, block_chars, item_column, item_text)
+    return reduce(DataFrame.unionByName, map(against, blocks))
+
+
+def without_leaks(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    error_share: float = 0.08,
+    shortest: int = 30,
+    block_chars: int = 8 << 20,
+    text: str = "text",
+    item_column: str = "item_id",
+    item_text: str = "text",
+) -> DataFrame:
+    """The rows, in all their columns, whose text holds no item of the benchmark."""
+
+    def clean(rows: DataFrame, own: list[tuple]) -> DataFrame:
+        shared = rows.sparkSession.sparkContext.broadcast(own)
+
+        def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            leaks = Leaks(shared.value, error_share)
+            for batch in pieces(batches, text):
+                yield batch.filter(pa.array([not leaks.find(t.as_py()) for t in batch.column(text)], pa.bool_()))
+
+        return rows.mapInArrow(kept, rows.schema) if own else rows
+
+    return reduce(clean, item_blocks(benchmark, shortest, block_chars, item_column, item_text), documents)

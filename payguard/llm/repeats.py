@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -265,6 +266,27 @@ def sort_suffixes(data: np.ndarray, place: np.ndarray, group: np.ndarray, length
     return order, run
 
 
+def _joined_spans(documents: DataFrame, length: int, seed: int, id_column: str, text: str) -> DataFrame:
+    """``row, text, spans``: every document as a struct, with the repeated ranges of its text."""
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    spans = repeated_spans(texts, length, seed).filter(F.col("id").isNotNull())
+    spans = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    rows = documents.select(F.struct(*[c for c in documents.columns if c != text]).alias("row"), F.col(text).alias("text"))
+    return rows.join(spans, F.col(f"row.`{id_column}`") == F.col("id"), "left").select("row", "text", "spans")
+
+
+def _without_spans(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
+    """For each text its bytes, the removed ones, their runs, and what is left."""
+    data, bounds = string_bytes(strings(batch.column("text")))
+    for row, listed in enumerate(batch.column("spans")):
+        own = data[bounds[row] : bounds[row + 1]]
+        covered = np.zeros(len(own), bool)
+        for start, end in zip(*(x.to_pylist() for x in listed.values.flatten())) if listed.is_valid else ():
+            covered[start:end] = True
+        runs = int((np.diff(covered, prepend=False) & covered).sum())
+        yield len(own), int(covered.sum()), runs, own[~covered].tobytes()
+
+
 def remove_repeats(
     documents: DataFrame, length: int = 400, seed: int = 240, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -274,29 +296,37 @@ def remove_repeats(
     should tell rows apart: rows that share one lose the passages of both, and
     rows without one are compared but stay whole.
     """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    spans = repeated_spans(texts, length, seed).filter(F.col("id").isNotNull())
-    spans = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    joined = _joined_spans(documents.select(id_column, text), length, seed, id_column, text)
+    id_type = documents.schema[id_column].dataType.simpleString()
 
     def removed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(rows):
-            data, bounds = string_bytes(strings(batch.column("text")))
-            sizes, gone, runs, kept = np.diff(bounds), [], [], []
-            for row, listed in enumerate(batch.column("spans")):
-                own = data[bounds[row] : bounds[row + 1]]
-                starts, ends = (x.to_numpy() for x in listed.values.flatten()) if listed.is_valid else ([], [])
-                depth = np.zeros(len(own) + 1, np.int64)
-                np.add.at(depth, np.minimum(starts, len(own)).astype(np.int64), 1)
-                np.add.at(depth, np.minimum(ends, len(own)).astype(np.int64), -1)
-                covered = np.cumsum(depth)[:-1] > 0
-                gone.append(int(covered.sum()))
-                runs.append(int((np.diff(covered, prepend=False) & covered).sum()))
-                kept.append(own[~covered].tobytes())
-            columns = [pa.array(sizes), pa.array(gone, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
-            )
+            *counts, kept = zip(*_without_spans(batch))
+            columns = [batch.column("id"), *(pa.array(c, pa.int64()) for c in counts), pa.array(kept, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(spans, "id", "left").mapInArrow(removed, schema)
+    return joined.select(F.col(f"row.`{id_column}`").alias("id"), "text", "spans").mapInArrow(removed, schema)
+
+
+def without_repeats(
+    documents: DataFrame, length: int = 400, seed: int = 240, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows, in all their columns, with repeated passages cut from their texts.
+
+    A character cut in half goes as a whole. Rows left without any text are
+    dropped; rows that had none before stay.
+    """
+    joined = _joined_spans(documents, length, seed, id_column, text)
+
+    def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(rows):
+            before = batch.column("text")
+            parts = [(gone, kept.decode("utf-8", "ignore")) for _, gone, _, kept in _without_spans(batch)]
+            texts = pa.array([kept if gone else None for gone, kept in parts], pa.string())
+            result = pa.RecordBatch.from_arrays([batch.column("row"), pa.compute.coalesce(texts, before)], ["row", "text"])
+            yield result.filter(pa.array([not gone or bool(kept.strip()) for gone, kept in parts], pa.bool_()))
+
+    fields = joined.select("row", "text").schema
+    row = joined.select("row", "text", "spans").mapInArrow(cut, fields)
+    return row.select(*[(F.col("text") if c == text else F.col(f"row.`{c}`")).alias(c) for c in documents.columns])

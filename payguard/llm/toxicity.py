@@ -208,3 +208,14 @@ def score(
             )
 
     return source.mapInArrow(scored, f"doc_id {id_type}, score double, predicted int")
+
+
+def without_toxic(documents: DataFrame, model: SubwordClassifier, threshold: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows, in all their columns, whose text scores below the threshold."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def kept(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(rows, text):
+            yield batch.filter(pa.array(shared.value.scores(batch.column(text)) < threshold))
+
+    return documents.mapInArrow(kept, documents.schema)
