@@ -18,6 +18,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from payguard.llm.words import pieces
 
@@ -123,8 +124,10 @@ def leaked_items(
     source = documents.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
     types = [source.schema["doc_id"].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()]
 
+    item_type = to_arrow_type(benchmark.schema[item_column].dataType)
+
     def against(own: list[tuple]) -> DataFrame:
-        shared = source.sparkSession.sparkContext.broadcast((own, pa.array([i for i, _ in own])))
+        shared = source.sparkSession.sparkContext.broadcast((own, pa.array([i for i, _ in own], item_type)))
 
         def found(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, ids = shared.value

@@ -48,7 +48,7 @@ def _grams(vocabulary: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarr
     owner = np.cumsum(first) - 1
     rolling, hashes = np.zeros(len(characters), np.uint64), []
     for n in range(order):  # the n-gram of order n + 1 adds the character n places back
-        shifted = np.r_[np.zeros(n, np.uint64), characters[: len(characters) - n]]
+        shifted = np.r_[np.zeros(n, np.uint64), characters][: len(characters)]
         rolling = rolling + (shifted + np.uint64(1)) * np.uint64(pow(0x9E3779B97F4A7C15, 2 * n + 1, 1 << 64))
         mixed = (rolling ^ (rolling >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         hashes.append(np.where(place >= n, mixed ^ (mixed >> np.uint64(32)), np.uint64(0)))

@@ -35,7 +35,7 @@ class WordTokenizer:
     remembered up to a fixed number and then encoded anew.
     """
 
-    def __init__(self, file: str, remembered: int = 600_000):
+    def __init__(self, file: str, remembered: int = 1_500_000):
         self._tokenizer = Tokenizer.from_file(file)
         self._remembered = remembered
         self._forget()
@@ -155,13 +155,13 @@ def _in_sequences(cut: DataFrame, capacity: int) -> DataFrame:
     of_worker = cut.groupBy("fill", "worker").agg(F.count(F.lit(1)).alias("pieces"))
     earlier = Window.partitionBy("fill").orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)
     first = of_worker.select("fill", "worker", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("first"))
-    totals = {r.fill: r.pieces for r in of_worker.groupBy("fill").agg(F.sum("pieces").alias("pieces")).collect()}
+    totals = {r.fill: r.pieces for r in of_worker.groupBy("fill").agg(F.sum("pieces").alias("pieces")).collect()} or {1: 0}
     bases, sequences = {}, 0
     for fill in sorted(totals):
         bases[fill] = sequences
         sequences += totals[fill] // fill
-    table = F.create_map(*[F.lit(int(x)) for f in totals for x in (f, bases[f])]) if totals else F.create_map()
-    full = F.create_map(*[F.lit(int(x)) for f in totals for x in (f, totals[f] // f * f)]) if totals else F.create_map()
+    table = F.create_map(*[F.lit(int(x)) for f in totals for x in (f, bases[f])])
+    full = F.create_map(*[F.lit(int(x)) for f in totals for x in (f, totals[f] // f * f)])
     ranked = cut.join(first, ["fill", "worker"]).withColumn("rank", F.col("first") + F.col("place"))
     ranked = ranked.withColumn("whole", F.coalesce(F.col("rank") < full[F.col("fill")].cast("long"), F.lit(False)))
     ranked = ranked.drop("worker", "first", "place")

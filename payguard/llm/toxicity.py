@@ -116,7 +116,7 @@ def fit(
     dimensions: int = 2,
     steps: int = 60,
     rate: float = 0.5,
-    decay: float = 1e-7,
+    decay: float = 2e-6,
     seed: int = 7,
 ) -> SubwordClassifier:
     """Train embeddings and softmax together by Adam over the whole sample.

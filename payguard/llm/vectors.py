@@ -130,7 +130,7 @@ def search(
         query, member = np.nonzero(likeness >= cosine - 1e-4)
         left.append(own[query])
         right.append(member)
-    left, right = np.concatenate(left), np.concatenate(right)
+    left, right = (np.concatenate([queries[:0], *side]) for side in (left, right))
     pairs = np.unique(np.minimum(left, right) * len(units) + np.maximum(left, right))
     left, right = np.divmod(pairs, len(units))
     return Links(left[left != right], right[left != right])

@@ -55,7 +55,8 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     if blank >= 0:  # leading and trailing white space leaves empty strings
         real = codes != blank
         offsets = np.r_[0, np.cumsum(real)][offsets]
-        codes = codes[real]
+        codes = codes[real] - (codes[real] > blank)
+        vocabulary = pa.concat_arrays([vocabulary[:blank], vocabulary[blank + 1 :]])
     return Words(codes, offsets, vocabulary)
 
 
