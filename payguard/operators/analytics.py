@@ -10,6 +10,8 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payguard.operators import files as file_ops
+from payguard.operators import transactions as txn
 from payguard.operators.transactions import VIOLATIONS
 from payguard.schemas import RAW_COLUMNS
 
@@ -256,3 +258,32 @@ def new_senders_per_day(silver: DataFrame) -> DataFrame:
             F.coalesce("active_senders", F.lit(0)).cast("long").alias("active_senders"),
         )
     )
+
+
+def line_accounting(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """One row a file: its delivered lines, each counted in exactly one further column.
+
+    A line is ``not_loaded`` with its file, ``invalid`` by itself,
+    ``rejected`` for an invalid line of the same key, ``superseded`` by
+    another delivery of the key, or ``in_silver``.
+    """
+    validated = txn.with_violations(txn.keyed_batch(file_ops.accepted_lines(lines, listing)))
+    place = F.struct("ingestion_date", "source_file", "line_no")
+    marked = validated.select("transaction_id", place.alias("place"), (F.size(txn.VIOLATIONS) > 0).alias("broken"))
+    of_key = marked.groupBy("transaction_id").agg(F.max("place").alias("survivor"), F.max("broken").alias("key_broken"))
+    fate = (
+        F.when(F.col("broken"), "invalid")
+        .when(F.col("key_broken"), "rejected")
+        .when(F.col("place") == F.col("survivor"), "in_silver")
+        .otherwise("superseded")
+    )
+    fates = marked.join(of_key, "transaction_id").groupBy(F.col("place.source_file").alias("file_path"))
+    names = ["invalid", "rejected", "superseded", "in_silver"]
+    fates = fates.agg(*[F.count_if(fate == n).alias(n) for n in names])
+    delivered = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("delivered"))
+    dates = file_ops.accepted_files(listing).select("file_path", "ingestion_date")
+    files = listing.select("file_path").join(delivered, "file_path", "full").join(dates, "file_path", "left")
+    counts = [F.coalesce(F.col(n), F.lit(0)).alias(n) for n in ("delivered", *names)]
+    counted = files.join(fates, "file_path", "left").select("file_path", "ingestion_date", *counts)
+    held = F.col("delivered") - sum((F.col(n) for n in names), F.lit(0))
+    return counted.select("file_path", "ingestion_date", "delivered", held.alias("not_loaded"), *names)

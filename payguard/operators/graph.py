@@ -119,6 +119,8 @@ def pagerank(
         dangling_mass = stats.dangling_mass
         if stats.change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_iterations} rounds")
     return ranks.select("id", "rank")
 
 

@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from payguard.functions.features import full_depletion, high_value, risk_score, type_risk
 from payguard.functions.keys import transaction_id
 from payguard.functions.rules import Rule, violations
-from payguard.schemas import RAW_COLUMNS, SILVER_COLUMNS
+from payguard.schemas import BRONZE_STORED_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
 
 VIOLATIONS = "violations"
+FAMILIAR = frozenset([*BRONZE_STORED_COLUMNS, *SILVER_COLUMNS, VIOLATIONS, "line_no", ARRIVED := "arrived"])
+
+
+def new_columns(frame: DataFrame) -> list[str]:
+    """Columns that deliveries have gained since the layers were declared; they pass through every layer."""
+    return [c for c in frame.columns if c not in FAMILIAR]
 
 
 def keyed_batch(lines: DataFrame) -> DataFrame:
@@ -57,6 +63,7 @@ def quarantine_rows(validated: DataFrame) -> DataFrame:
         "source_file",
         "ingestion_date",
         F.concat_ws(",", VIOLATIONS).alias("validation_reason"),
+        *new_columns(validated),
     )
 
 
@@ -85,7 +92,7 @@ def surviving_lines(validated: DataFrame) -> DataFrame:
     repeated across a third of all rows still shuffles one row per task, and
     the batch is scanned once.
     """
-    winner = F.struct("ingestion_date", "source_file", "line_no", *RAW_COLUMNS)
+    winner = F.struct("ingestion_date", "source_file", "line_no", *RAW_COLUMNS, *new_columns(validated))
     per_key = validated.groupBy("transaction_id").agg(
         F.max(winner).alias("_winner"),
         F.max(F.size(VIOLATIONS)).alias("_broken"),
@@ -93,6 +100,22 @@ def surviving_lines(validated: DataFrame) -> DataFrame:
     return per_key.filter(F.col("_broken") == 0).select("transaction_id", "_winner.*")
 
 
+def surviving_lines_by_file(validated: DataFrame) -> DataFrame:
+    """One line per key, as if each file had been refined by itself in the order of arrival.
+
+    Rejection and dedupe look at one file at a time; of the files that keep a
+    key, the one that ``arrived`` last wins, equal times going by path. So the
+    result does not depend on how many files come at once.
+    """
+    line = F.struct("line_no", "ingestion_date", *RAW_COLUMNS, *new_columns(validated))
+    of_file = validated.groupBy("source_file", "transaction_id").agg(
+        F.max(line).alias("_line"), F.max(ARRIVED).alias(ARRIVED), F.max(F.size(VIOLATIONS)).alias("_broken")
+    )
+    latest = of_file.filter(F.col("_broken") == 0).groupBy("transaction_id")
+    latest = latest.agg(F.max(F.struct(ARRIVED, "source_file", "_line")).alias("_latest"))
+    return latest.select("transaction_id", "_latest.source_file", "_latest._line.*")
+
+
 def scored_transactions(survivors: DataFrame) -> DataFrame:
     """Standardize, enrich and risk-score surviving lines into silver rows."""
     standardized = survivors.select(
@@ -110,6 +133,7 @@ def scored_transactions(survivors: DataFrame) -> DataFrame:
         F.col("isFlaggedFraud").cast("int").alias("isFlaggedFraud"),
         "source_file",
         "ingestion_date",
+        *new_columns(survivors),
     )
     enriched = standardized.withColumns(
         {
@@ -120,7 +144,7 @@ def scored_transactions(survivors: DataFrame) -> DataFrame:
             "type_risk": type_risk(),
         }
     )
-    return enriched.withColumn("risk_score", risk_score()).select(*SILVER_COLUMNS)
+    return enriched.withColumn("risk_score", risk_score()).select(*SILVER_COLUMNS, *new_columns(survivors))
 
 
 def refine(batch: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:

@@ -45,7 +45,7 @@ class RunContext:
     """Identity and clock of one run; jobs stamp rows with these values."""
 
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
-    run_ts: datetime.datetime = field(default_factory=lambda: datetime.datetime.now(datetime.UTC).replace(tzinfo=None))
+    run_ts: datetime.datetime = field(default_factory=lambda: datetime.datetime.now(datetime.UTC))
 
     def later(self, seconds: float = 1.0) -> "RunContext":
         return RunContext(self.run_id, self.run_ts + datetime.timedelta(seconds=seconds))
@@ -61,8 +61,19 @@ def write_audit(spark: SparkSession, wh: Warehouse, rows: list[tuple]) -> None:
         tables.append(frame, wh.path(tables.AUDIT))
 
 
-def write_metrics(spark: SparkSession, wh: Warehouse, row: DataFrame) -> None:
-    tables.append(row, wh.path(tables.METRICS))
+def write_metrics(spark: SparkSession, wh: Warehouse, layer: str, batch: str, run_id: str, row: DataFrame) -> None:
+    """Append a batch's metrics row once, however often the batch is repeated after a stop.
+
+    The run that logs a batch is noted first, so a repeat can look for its row.
+    """
+    log, note = wh.path(tables.METRICS), wh.path(f"{layer}_batch")
+    noted = tables.read_table(spark, note)
+    earlier = noted.filter(F.col("batch") == batch).first() if noted is not None else None
+    logged = tables.read_table(spark, log) if earlier else None
+    if logged is not None and not logged.filter(F.col("pipeline_run_id") == earlier.run_id).isEmpty():
+        return
+    tables.overwrite(spark.createDataFrame([(batch, run_id)], "batch string, run_id string"), note)
+    tables.append(row, log)
 
 
 # --- bronze ---------------------------------------------------------------------------
@@ -94,8 +105,14 @@ def ingest_bronze(spark: SparkSession, landing, wh: Warehouse, ctx: RunContext |
     pending_paths = [r.file_path for r in pending.select("file_path").collect()]
     if not pending_paths:
         return {"run_id": ctx.run_id, "files": [], "loaded_rows": 0}
-    lines = landing.lines_for(pending_paths)
-    outcomes = tables.checkpointed(file_ops.file_outcomes(pending, lines))
+    broken = unreadable_files(landing, pending_paths)
+    lines = landing.lines_for([p for p in pending_paths if p not in broken])
+    outcomes = file_ops.file_outcomes(pending, lines)
+    if broken:
+        errors = spark.createDataFrame(list(broken.items()), "file_path string, _error string")
+        message = F.coalesce("_error", "error_message").alias("error_message")
+        outcomes = outcomes.join(errors, "file_path", "left").select(*outcomes.columns[:-1], message)
+    outcomes = tables.checkpointed(outcomes)
     results = outcomes.collect()
 
     started = outcomes.filter(F.col("status") == file_ops.SUCCESS).withColumn("status", F.lit(file_ops.STARTED))
@@ -123,6 +140,18 @@ def ingest_bronze(spark: SparkSession, landing, wh: Warehouse, ctx: RunContext |
     }
 
 
+def unreadable_files(landing, paths: list[str]) -> dict[str, str]:
+    """Files whose content cannot be read, with the error; found by halving, so good files cost one scan."""
+    try:
+        landing.lines_for(paths).agg(F.count(F.lit(1)), F.max(F.struct(*RAW_COLUMNS))).collect()
+        return {}
+    except Exception as error:
+        if len(paths) == 1:
+            return {paths[0]: str(error)}
+    half = len(paths) // 2
+    return unreadable_files(landing, paths[:half]) | unreadable_files(landing, paths[half:])
+
+
 def _upsert_tracker(spark: SparkSession, wh: Warehouse, tracker: DataFrame | None, updates: DataFrame) -> None:
     merged = tables.checkpointed(file_ops.merge_tracker(tracker, updates))
     tables.overwrite(merged, wh.path(tables.TRACKER))
@@ -144,12 +173,14 @@ def upsert_silver(spark: SparkSession, wh: Warehouse, scored: DataFrame, run_ts)
 
     Touched dates are the batch's dates plus the dates its keys held before
     (a redelivered key moves to its new date). Only those partitions are
-    rewritten; the dates keys moved away from are logged for gold.
+    rewritten. The dates keys move away from are logged for gold before that:
+    once silver is rewritten, a repeat could no longer find them.
     """
     path = wh.path(tables.SILVER)
     batch = scored.withColumn("silver_processing_timestamp", F.lit(run_ts).cast("timestamp")).select(
-        *SILVER_STORED_COLUMNS
+        *SILVER_STORED_COLUMNS, *txn.new_columns(scored)
     )
+    batch = tables.checkpointed(batch)
     target = tables.read_table(spark, path)
     new_dates = [r[0] for r in batch.select("ingestion_date").distinct().collect()]
     if target is None:
@@ -162,13 +193,13 @@ def upsert_silver(spark: SparkSession, wh: Warehouse, scored: DataFrame, run_ts)
     touched = sorted(set(new_dates) | set(moved_from))
     kept = target.filter(F.col("ingestion_date").isin(touched)).join(keys, "transaction_id", "left_anti")
     contents = kept.unionByName(batch, allowMissingColumns=True)
-    tables.replace_partitions(spark, contents, path, "ingestion_date", touched)
     left = sorted(set(moved_from) - set(new_dates))
     if left:
         moves = spark.createDataFrame(
             [(d, run_ts) for d in left], "ingestion_date date, silver_processing_timestamp timestamp"
         )
         tables.append(moves, wh.path(tables.SILVER_MOVES))
+    tables.replace_partitions(spark, contents, path, "ingestion_date", touched)
     return touched
 
 
@@ -182,8 +213,9 @@ def refine_silver(spark: SparkSession, wh: Warehouse, ctx: RunContext | None = N
             write_audit(spark, wh, [("silver", ctx.run_id, "SUCCESS", 0, None, ctx.run_ts)])
             return {"run_id": ctx.run_id, "empty": True}
         batch = bronze_increment(bronze, mark, inclusive)
-        validated = txn.with_violations(batch.select(*BRONZE_STORED_COLUMNS)).persist()
-        stats = validated.agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_timestamp").alias("mark")).first()
+        validated = txn.with_violations(batch.select(*BRONZE_STORED_COLUMNS, *txn.new_columns(batch))).persist()
+        latest = F.unix_micros(F.max("ingestion_timestamp"))
+        stats = validated.agg(F.count(F.lit(1)).alias("n"), latest.alias("mark")).first()
         if stats.n == 0:
             validated.unpersist()
             write_audit(spark, wh, [("silver", ctx.run_id, "SUCCESS", 0, None, ctx.run_ts)])
@@ -198,6 +230,9 @@ def refine_silver(spark: SparkSession, wh: Warehouse, ctx: RunContext | None = N
         write_metrics(
             spark,
             wh,
+            quality.SILVER,
+            f"{mark} {stats.mark} {stats.n}",
+            ctx.run_id,
             quality.metrics_row(
                 spark,
                 ctx.run_id,
@@ -209,12 +244,12 @@ def refine_silver(spark: SparkSession, wh: Warehouse, ctx: RunContext | None = N
                 counts.failure_rate,
             ),
         )
-        new_mark = stats.mark if mark is None else max(stats.mark, mark)
+        new_mark = tables.utc(stats.mark) if mark is None else max(tables.utc(stats.mark), mark)
         tables.write_mark(spark, wh.path(tables.SILVER_MARK), new_mark)
         write_audit(spark, wh, [("silver", ctx.run_id, "SUCCESS", counts.valid_records, None, ctx.run_ts)])
         return {"run_id": ctx.run_id, "empty": False, "metrics": counts.asDict(), "touched_dates": touched}
     except Exception as error:
-        write_audit(spark, wh, [("silver", ctx.run_id, "FAILED", 0, str(error)[:1000], ctx.run_ts)])
+        write_audit(spark, wh, [("silver", ctx.run_id, "FAILED", 0, str(error), ctx.run_ts)])
         raise
 
 
@@ -274,23 +309,24 @@ def refresh_gold(spark: SparkSession, wh: Warehouse, ctx: RunContext | None = No
             write_audit(spark, wh, [("gold", ctx.run_id, "SUCCESS", 0, None, ctx.run_ts)])
             return {"run_id": ctx.run_id, "days": 0}
         fresh = silver if mark is None else silver.filter(F.col("silver_processing_timestamp") > F.lit(mark))
-        stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("silver_processing_timestamp").alias("mark")).first()
+        latest = F.unix_micros(F.max("silver_processing_timestamp"))
+        stats = fresh.agg(F.count(F.lit(1)).alias("n"), latest.alias("mark")).first()
         touched = [r[0] for r in silver_increment(silver, moves, mark).collect()]
         if not touched:
             write_audit(spark, wh, [("gold", ctx.run_id, "SUCCESS", 0, None, ctx.run_ts)])
             return {"run_id": ctx.run_id, "days": 0}
         days = upsert_gold(spark, wh, silver, touched, ctx.run_ts)
         gold_run = "gold_" + ctx.run_ts.strftime("%Y%m%d_%H%M%S")
-        write_metrics(
-            spark, wh, quality.metrics_row(spark, gold_run, ctx.run_ts, quality.GOLD, stats.n, aggregated=days)
-        )
-        new_mark = stats.mark or mark
-        if new_mark is not None:
-            tables.write_mark(spark, wh.path(tables.GOLD_MARK), max(new_mark, mark) if mark else new_mark)
+        row = quality.metrics_row(spark, gold_run, ctx.run_ts, quality.GOLD, stats.n, aggregated=days)
+        write_metrics(spark, wh, quality.GOLD, f"{mark} {stats.mark} {stats.n}", gold_run, row)
+        moved = moves.agg(latest).first()[0] if moves is not None else None
+        marks = [m for m in (tables.utc(stats.mark), tables.utc(moved), mark) if m is not None]
+        if marks:
+            tables.write_mark(spark, wh.path(tables.GOLD_MARK), max(marks))
         write_audit(spark, wh, [("gold", ctx.run_id, "SUCCESS", days, None, ctx.run_ts)])
         return {"run_id": ctx.run_id, "days": days, "touched_dates": sorted(touched)}
     except Exception as error:
-        write_audit(spark, wh, [("gold", ctx.run_id, "FAILED", 0, str(error)[:1000], ctx.run_ts)])
+        write_audit(spark, wh, [("gold", ctx.run_id, "FAILED", 0, str(error), ctx.run_ts)])
         raise
 
 
@@ -328,12 +364,3 @@ def run_daily(
         raise GateFailed(f"failure rate {verdict.failure_rate} above threshold {threshold}")
     summary["gold"] = refresh_gold(spark, wh, ctx.later(2))
     return summary
-
-
-def read_layer(spark: SparkSession, wh: Warehouse, name: str, columns: list[str] | None = None) -> DataFrame:
-    frame = tables.read_table(spark, wh.path(name))
-    return frame.select(*columns) if (frame is not None and columns) else frame
-
-
-def raw_columns() -> list[str]:
-    return list(RAW_COLUMNS)

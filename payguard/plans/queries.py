@@ -262,10 +262,10 @@ DEFAULT_LAYER_SQL = (
 )
 
 
-def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold as the dashboard reads it, newest day first."""
-    gold = _gold(spark, data_dir).withColumn("gold_processed_timestamp", F.current_timestamp())
-    return reports.dashboard_feed(gold)
+def line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the lines of every file ended up: in silver, or held back and why."""
+    landing = _landing(spark, data_dir)
+    return analytics.line_accounting(landing.lines, landing.listing)
 
 
 def layer_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

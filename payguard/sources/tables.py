@@ -2,12 +2,13 @@
 
 Writes use Spark's own save modes: appends, dynamic partition overwrite to
 replace only the partitions an upsert touches, and a static partition
-overwrite with no rows for a touched partition that ends up empty. Spark's
-commit protocol writes new files before it replaces old ones, so a failed
-task or lost executor leaves the table as it was. The engine assumes one
-writer per table at a time.
+overwrite with no rows for a touched partition that ends up empty. A table
+that is replaced as a whole is one partition. A dynamic overwrite writes all
+new files before it removes old ones, so a failed write leaves the table as it
+was. The engine assumes one writer per table at a time.
 """
 
+import datetime
 import os
 import uuid
 from dataclasses import dataclass
@@ -29,6 +30,10 @@ SILVER_MOVES = "silver_moves"
 METRICS = "dq_metrics"
 AUDIT = "audit_log"
 
+#: The partition column of tables that are replaced as a whole.
+WHOLE = "whole"
+EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -68,22 +73,27 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> Dat
     """
     if not table_exists(spark, path):
         return None
-    return spark.read.option("mergeSchema", merge_schema).parquet(path)
+    return spark.read.option("mergeSchema", merge_schema).parquet(path).drop(WHOLE)
 
 
 def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("append")
+    """Add rows; those of a partition are gathered first, so that it gets few files."""
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
-def overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the whole table (``df`` must not read from ``path``)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def overwrite(df: DataFrame, path: str, partition_by: str = WHOLE) -> None:
+    """Replace all rows of a table; the old ones stay until the new ones are written."""
+    spark = df.sparkSession
+    if partition_by == WHOLE:
+        df = df.withColumn(WHOLE, F.lit(0))
+    if not table_exists(spark, path):
+        append(df, path, partition_by)
+        return
+    before = [r[0] for r in spark.read.parquet(path).select(partition_by).distinct().collect()]
+    replace_partitions(spark, df, path, partition_by, before)
 
 
 def replace_partitions(
@@ -102,7 +112,8 @@ def replace_partitions(
     before it commits the new ones.
     """
     (
-        contents.write.mode("overwrite")
+        contents.hint("rebalance", partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
@@ -186,8 +197,12 @@ def read_mark(spark: SparkSession, path: str):
     table = read_table(spark, path)
     if table is None:
         return None
-    row = table.agg(F.max("last_processed_timestamp")).first()
-    return row[0] if row else None
+    return utc(table.agg(F.unix_micros(F.max("last_processed_timestamp"))).first()[0])
+
+
+def utc(micros: int | None) -> datetime.datetime | None:
+    """A moment with its zone from microseconds since 1970, whatever zone the process runs in."""
+    return None if micros is None else EPOCH + datetime.timedelta(microseconds=micros)
 
 
 def write_mark(spark: SparkSession, path: str, value) -> None:
