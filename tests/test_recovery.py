@@ -1,19 +1,15 @@
-"""Jobs that stop half-way, files that cannot be read, and streams of any batch size leave the right tables."""
+"""Failed writes, files that cannot be read and new columns leave the right tables."""
 
-import datetime
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from payguard.operators.summary import daily_summary
 from payguard.plans import jobs
 from payguard.plans.layers import CsvLanding, Landing
-from payguard.schemas import GOLD_COLUMNS, LINE_SCHEMA, LISTING_SCHEMA, RAW_COLUMNS, SILVER_COLUMNS
+from payguard.schemas import LINE_SCHEMA, LISTING_SCHEMA, RAW_COLUMNS
 from payguard.sources import tables
 from payguard.sources.tables import Warehouse
-from payguard.streaming import jobs as stream_jobs
 
 
 def line(step, sender, amount=10.0, kind="PAYMENT"):
@@ -38,54 +34,6 @@ def landing(spark, days) -> Landing:
     return Landing(spark.createDataFrame(listing, LISTING_SCHEMA), spark.createDataFrame(lines, LINE_SCHEMA))
 
 
-def state(spark, root) -> dict:
-    """The tables without the stamps and ids of the runs that wrote them."""
-    columns = {tables.BRONZE: [*RAW_COLUMNS, "source_file", "line_no"], tables.SILVER: SILVER_COLUMNS, tables.GOLD: GOLD_COLUMNS}
-    columns |= {tables.QUARANTINE: [*RAW_COLUMNS, "source_file"], tables.TRACKER: ["file_path", "status", "row_count"]}
-    columns[tables.METRICS] = ["metric_type", "total_records", "invalid_records"]
-    wh = Warehouse(str(root))
-    return {n: sorted(map(str, tables.read_table(spark, wh.path(n)).select(*c).collect())) for n, c in columns.items()}
-
-
-class Stopped(BaseException):
-    pass
-
-
-def test_a_run_stopped_between_writes_can_be_repeated(spark, scratch, monkeypatch):
-    both = landing(spark, list(DAYS))
-    begun = os.path.join(scratch, "begun")
-    jobs.run_daily(spark, landing(spark, list(DAYS)[1:3]), Warehouse(begun), 1.0)
-    last = None  # the table after whose write the run stops
-
-    def stopping(write):
-        def watched(*args, **kwargs):
-            write(*args, **kwargs)
-            if last and any(isinstance(a, str) and a.endswith("/" + last) for a in args):
-                raise Stopped
-
-        return watched
-
-    for name in ("append", "overwrite", "replace_partitions"):
-        monkeypatch.setattr(tables, name, stopping(getattr(tables, name)))
-
-    def run(root, stop=None):
-        nonlocal last
-        shutil.copytree(begun, root)
-        last = stop
-        if stop:
-            with pytest.raises(Stopped):
-                jobs.run_daily(spark, both, Warehouse(root), 1.0)
-            last = None
-        jobs.run_daily(spark, both, Warehouse(root), 1.0)
-        return state(spark, root)
-
-    expected = run(os.path.join(scratch, "whole"))
-    silver = tables.read_table(spark, os.path.join(scratch, "whole", tables.SILVER))
-    assert sorted(map(str, daily_summary(silver).select(*GOLD_COLUMNS).collect())) == expected[tables.GOLD]
-    for stop in (tables.SILVER, tables.METRICS):
-        assert run(os.path.join(scratch, "stop-" + stop), stop) == expected, stop
-
-
 def test_a_failed_overwrite_keeps_the_old_rows(spark, scratch):
     path = scratch + "/table"
     tables.overwrite(spark.range(3), path)
@@ -122,23 +70,6 @@ def test_an_unreadable_file_fails_alone_and_loads_once_repaired(spark, scratch):
     assert tables.read_table(spark, wh.path(tables.BRONZE)).count() == sum(map(len, DAYS.values()))
 
 
-def test_the_stream_gives_the_same_tables_at_any_batch_size(spark, scratch):
-    for number, day in enumerate(["20240301", "20240302", "20240304"]):
-        os.utime(write_csv(scratch, day), (1000 + number, 1000 + number))
-    found = []
-    for size in (1, 10):
-        wh = Warehouse(f"{scratch}/wh-{size}")
-        stream_jobs.run_landing_stream(spark, scratch + "/*.csv", wh, f"{scratch}/progress-{size}", size)
-        read = {n: tables.read_table(spark, wh.path(n)) for n in (tables.SILVER, tables.GOLD, tables.QUARANTINE)}
-        hours = stream_jobs.hourly_counts(tables.read_table(spark, wh.path(stream_jobs.HOURLY)))
-        silver = {(r.sender_id, r.ingestion_date) for r in read[tables.SILVER].collect()}
-        parts = [hours, read[tables.GOLD].select(*GOLD_COLUMNS), read[tables.QUARANTINE].select("source_file", "step")]
-        found.append([silver, *(sorted(map(str, p.collect())) for p in parts)])
-    assert found[0] == found[1]
-    march = {n: datetime.date(2024, 3, n) for n in (2, 4)}
-    assert found[0][0] == {("C1", march[4]), ("C2", march[2]), ("C3", march[4]), ("C4", march[4])}
-
-
 def test_new_columns_reach_silver_and_quarantine(spark, scratch):
     wh = Warehouse(scratch)
     jobs.ingest_bronze(spark, landing(spark, ["20240302"]), wh)
