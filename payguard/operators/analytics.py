@@ -50,17 +50,11 @@ def file_quality(validated: DataFrame) -> DataFrame:
 def duplicate_deliveries(batch: DataFrame) -> DataFrame:
     """Keys delivered on two or more accepted lines, and whether all copies agree.
 
-    Agreement is tested per column with hash-aggregatable min/max/count
-    (all non-NULL values equal, and either all or none NULL), so the check
-    needs no per-key collection of rows.
+    Lines agree when their 64-bit content hashes do. Numbers of fixed width
+    let Spark aggregate by hash, where comparing text would sort every line.
     """
-    agree = []
-    for name in RAW_COLUMNS:
-        nulls_consistent = (F.count(name) == 0) | (F.count(name) == F.count(F.lit(1)))
-        agree.append(F.coalesce(F.min(name).eqNullSafe(F.max(name)) & nulls_consistent, F.lit(False)))
-    same = agree[0]
-    for cond in agree[1:]:
-        same = same & cond
+    content = _content_hash(batch)
+    same = F.min(content) == F.max(content)
     per_key = batch.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("source_file").alias("files"),
@@ -71,6 +65,13 @@ def duplicate_deliveries(batch: DataFrame) -> DataFrame:
     return per_key.filter(F.col("lines") >= 2)
 
 
+def _content_hash(batch: DataFrame) -> F.Column:
+    """A hash of the raw fields in which a missing value counts too, and 0.0 equals -0.0."""
+    doubles = {f.name for f in batch.schema if f.dataType.simpleString() == "double"}
+    values = [F.col(c) + F.lit(0.0) if c in doubles else F.col(c) for c in RAW_COLUMNS]
+    return F.xxhash64(*[part for v in values for part in (v.isNull(), v)])
+
+
 def late_lines(batch: DataFrame, start: datetime.date = SIMULATION_START) -> DataFrame:
     """Lines per file date and lag in days between simulated day and file date."""
     event_date = F.date_add(F.lit(start), F.floor((F.col("step") - 1) / 24).cast("int"))
@@ -173,15 +174,21 @@ def receiver_fan_in(silver: DataFrame, limit: int = 100) -> DataFrame:
 def transfer_then_cash_out(silver: DataFrame, max_gap: int = TRANSFER_CASH_OUT_WINDOW) -> DataFrame:
     """Transfers whose receiver cashes out the same amount within ``max_gap`` steps.
 
-    An equi-join on (account, amount) followed by the step band: the amount
-    in the key keeps even a hot account's rows spread over many join keys.
+    The join key is the account, the amount and a band of ``max_gap`` steps.
+    A transfer looks into the one or two bands its window touches, so even an
+    account with a standing amount meets only cash-outs of about that time.
     """
+
+    def band(step: F.Column) -> F.Column:
+        return F.floor(step / max_gap)
+
     transfers = silver.filter((F.col("transaction_type") == "TRANSFER") & F.col("amount").isNotNull()).select(
         F.col("transaction_id").alias("transfer_id"),
         F.col("receiver_id").alias("account_id"),
         "amount",
         F.col("step").alias("t_step"),
         F.col("isFraud").alias("transfer_fraud"),
+        F.explode(F.array_distinct(F.array(band(F.col("step") + 1), band(F.col("step") + max_gap)))).alias("band"),
     )
     cash_outs = silver.filter((F.col("transaction_type") == "CASH_OUT") & F.col("amount").isNotNull()).select(
         F.col("transaction_id").alias("cash_out_id"),
@@ -189,8 +196,9 @@ def transfer_then_cash_out(silver: DataFrame, max_gap: int = TRANSFER_CASH_OUT_W
         "amount",
         F.col("step").alias("c_step"),
         F.col("isFraud").alias("cash_out_fraud"),
+        band(F.col("step")).alias("band"),
     )
-    pairs = transfers.join(cash_outs, ["account_id", "amount"]).withColumn(
+    pairs = transfers.join(cash_outs, ["account_id", "amount", "band"]).withColumn(
         "step_gap", F.col("c_step") - F.col("t_step")
     )
     return pairs.filter((F.col("step_gap") > 0) & (F.col("step_gap") <= max_gap)).select(
@@ -243,20 +251,17 @@ def fraud_senders(silver: DataFrame, min_frauds: int = 2) -> DataFrame:
 
 
 def new_senders_per_day(silver: DataFrame) -> DataFrame:
-    """Senders seen for the first time per date, against active senders."""
-    pairs = silver.filter(F.col("sender_id").isNotNull()).select("sender_id", "ingestion_date").distinct()
-    firsts = pairs.groupBy("sender_id").agg(F.min("ingestion_date").alias("ingestion_date"))
-    new = firsts.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("new_senders"))
-    active = pairs.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("active_senders"))
-    dates = silver.select("ingestion_date").distinct()
-    return (
-        dates.join(active, "ingestion_date", "left")
-        .join(new, "ingestion_date", "left")
-        .select(
-            "ingestion_date",
-            F.coalesce("new_senders", F.lit(0)).cast("long").alias("new_senders"),
-            F.coalesce("active_senders", F.lit(0)).cast("long").alias("active_senders"),
-        )
+    """Senders seen for the first time per date, against active senders.
+
+    Silver is read once. The window holds one row for each date of a sender;
+    rows without a sender only keep their date in the result.
+    """
+    pairs = silver.select("sender_id", "ingestion_date").distinct()
+    first = F.min("ingestion_date").over(Window.partitionBy("sender_id"))
+    known = F.col("sender_id").isNotNull()
+    return pairs.withColumn("first", first).groupBy("ingestion_date").agg(
+        F.count_if(known & (F.col("first") == F.col("ingestion_date"))).alias("new_senders"),
+        F.count("sender_id").alias("active_senders"),
     )
 
 

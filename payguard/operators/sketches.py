@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payguard.sources.tables import checkpointed
+
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
@@ -40,10 +42,10 @@ def heavy_hitter_receivers(silver: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are exact: per-receiver partial counts are combined before the
     shuffle, so even a receiver of a third of all rows costs one row per
-    task. The total is one scalar aggregate.
+    task. They are stored before they are summed, so silver is derived once.
     """
-    counts = silver.groupBy("receiver_id").agg(F.count(F.lit(1)).alias("est_count"))
-    total = silver.count()
+    counts = checkpointed(silver.groupBy("receiver_id").agg(F.count(F.lit(1)).alias("est_count")))
+    total = counts.agg(F.coalesce(F.sum("est_count"), F.lit(0))).first()[0]
     return counts.filter(F.col("est_count") >= F.lit(share * total)).select(
         "receiver_id", F.col("est_count").cast("double").alias("est_count")
     )

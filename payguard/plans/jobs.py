@@ -8,8 +8,8 @@ audit row per outcome, and can be rerun after a stop at any point:
 * silver and gold upserts rewrite whole touched partitions;
 * incremental marks move only after the data they cover is written.
 
-Only control data reaches the driver: pending file paths, per-file
-outcomes, touched dates and months, counts and marks.
+Only control data reaches the driver: touched dates and months, counts and
+marks, and the paths of CSV files, which Spark's reader takes as a list.
 """
 
 import datetime
@@ -79,10 +79,9 @@ def write_metrics(spark: SparkSession, wh: Warehouse, layer: str, batch: str, ru
 # --- bronze ---------------------------------------------------------------------------
 
 
-def bronze_rows(lines: DataFrame, outcomes: DataFrame, run_ts) -> DataFrame:
-    """Bronze rows of the SUCCESS files: raw values, key and lineage."""
-    loaded = outcomes.filter(F.col("status") == file_ops.SUCCESS).select("file_path", "ingestion_date")
-    keyed = txn.keyed_batch(lines.join(loaded, "file_path"))
+def bronze_rows(lines: DataFrame, loaded: DataFrame, run_ts) -> DataFrame:
+    """Bronze rows of the loaded files: raw values, key and lineage."""
+    keyed = txn.keyed_batch(lines.join(loaded.select("file_path", "ingestion_date"), "file_path"))
     stamp = F.lit(run_ts).cast("timestamp")
     return keyed.withColumns({"ingestion_timestamp": stamp, "processing_timestamp": stamp}).select(
         *BRONZE_STORED_COLUMNS
@@ -92,67 +91,88 @@ def bronze_rows(lines: DataFrame, outcomes: DataFrame, run_ts) -> DataFrame:
 def ingest_bronze(spark: SparkSession, landing, wh: Warehouse, ctx: RunContext | None = None) -> dict:
     """Load every pending landing file into bronze; returns the run summary.
 
-    ``landing`` provides ``listing`` and ``lines_for(paths)``. One scan over
+    ``landing`` provides ``listing`` and ``lines_for(files)``. One scan over
     all pending files counts lines per file; files with a valid name and at
-    least one line are appended, the others are FAILED. A bad file never
-    stops the others. The tracker marks accepted files STARTED before the
-    append and records the final status after it.
+    least one line are appended, the others are FAILED. A file that cannot be
+    read does not stop the others: only after a failure are such files looked
+    for, and the load is repeated without them.
     """
     ctx = ctx or RunContext()
-    manifest = file_ops.file_manifest(landing.listing)
     tracker = tables.read_table(spark, wh.path(tables.TRACKER))
-    pending = file_ops.pending_files(manifest, tracker)
-    pending_paths = [r.file_path for r in pending.select("file_path").collect()]
-    if not pending_paths:
-        return {"run_id": ctx.run_id, "files": [], "loaded_rows": 0}
-    broken = unreadable_files(landing, pending_paths)
-    lines = landing.lines_for([p for p in pending_paths if p not in broken])
-    outcomes = file_ops.file_outcomes(pending, lines)
-    if broken:
-        errors = spark.createDataFrame(list(broken.items()), "file_path string, _error string")
-        message = F.coalesce("_error", "error_message").alias("error_message")
-        outcomes = outcomes.join(errors, "file_path", "left").select(*outcomes.columns[:-1], message)
-    outcomes = tables.checkpointed(outcomes)
-    results = outcomes.collect()
+    pending = tables.checkpointed(file_ops.pending_files(file_ops.file_manifest(landing.listing), tracker))
+    if pending.isEmpty():
+        return {"run_id": ctx.run_id, "loaded_files": 0, "failed_files": 0, "loaded_rows": 0}
+    try:
+        return _load(spark, landing, wh, ctx, pending, {})
+    except Exception:
+        errors = unreadable_files(landing, pending)
+        if not errors:
+            raise
+    return _load(spark, landing, wh, ctx, pending, errors)
 
-    started = outcomes.filter(F.col("status") == file_ops.SUCCESS).withColumn("status", F.lit(file_ops.STARTED))
-    _upsert_tracker(spark, wh, tracker, file_ops.tracker_updates(started, manifest, ctx.run_id, ctx.run_ts))
 
-    loaded = [r.file_path for r in results if r.status == file_ops.SUCCESS]
-    if loaded:
-        rows = bronze_rows(lines, outcomes, ctx.run_ts)
-        tables.replace_rows_of_sources(spark, rows, wh.path(tables.BRONZE), loaded)
+def _load(spark: SparkSession, landing, wh: Warehouse, ctx: RunContext, pending: DataFrame, errors: dict) -> dict:
+    """Load the pending files but for those with an error, and log every outcome.
 
-    tracker = tables.read_table(spark, wh.path(tables.TRACKER))
-    _upsert_tracker(spark, wh, tracker, file_ops.tracker_updates(outcomes, manifest, ctx.run_id, ctx.run_ts))
-    write_audit(
-        spark,
-        wh,
-        [
-            ("bronze", ctx.run_id, r.status, r.row_count if r.status == file_ops.SUCCESS else 0, r.error_message, ctx.run_ts)
-            for r in results
-        ],
-    )
+    The tracker marks accepted files STARTED before the append and records
+    the final status after it.
+    """
+    failed = spark.createDataFrame(list(errors.items()), "file_path string, _error string")
+    readable = pending.join(failed, "file_path", "left_anti") if errors else pending
+    outcomes = file_ops.file_outcomes(pending, landing.lines_for(readable))
+    if errors:
+        message = F.coalesce("_error", "error_message").alias("error_message")
+        outcomes = outcomes.join(failed, "file_path", "left").select(*outcomes.columns[:-1], message)
+    outcomes = tables.checkpointed(outcomes)
+    loaded = outcomes.filter(F.col("status") == file_ops.SUCCESS)
+    stats = outcomes.groupBy("status").agg(F.count(F.lit(1)).alias("files"), F.sum("row_count").alias("rows"))
+    stats = {r.status: r for r in stats.collect()}
+
+    if file_ops.SUCCESS in stats:
+        _upsert_tracker(spark, wh, loaded.withColumn("status", F.lit(file_ops.STARTED)), pending, ctx)
+        rows = bronze_rows(landing.lines_for(loaded), loaded, ctx.run_ts)
+        sources = loaded.select(F.col("file_path").alias("source_file"))
+        tables.replace_rows_of_sources(spark, rows, wh.path(tables.BRONZE), sources)
+    _upsert_tracker(spark, wh, outcomes, pending, ctx)
+    tables.append(_file_audit(outcomes, ctx), wh.path(tables.AUDIT))
+    files = {status: r.files for status, r in stats.items()}
     return {
         "run_id": ctx.run_id,
-        "files": [r.asDict() for r in results],
-        "loaded_rows": sum(r.row_count for r in results if r.status == file_ops.SUCCESS),
+        "loaded_files": files.get(file_ops.SUCCESS, 0),
+        "failed_files": files.get(file_ops.FAILED, 0),
+        "loaded_rows": stats[file_ops.SUCCESS].rows if file_ops.SUCCESS in stats else 0,
     }
 
 
-def unreadable_files(landing, paths: list[str]) -> dict[str, str]:
-    """Files whose content cannot be read, with the error; found by halving, so good files cost one scan."""
-    try:
-        landing.lines_for(paths).agg(F.count(F.lit(1)), F.max(F.struct(*RAW_COLUMNS))).collect()
-        return {}
-    except Exception as error:
-        if len(paths) == 1:
-            return {paths[0]: str(error)}
-    half = len(paths) // 2
-    return unreadable_files(landing, paths[:half]) | unreadable_files(landing, paths[half:])
+def _file_audit(outcomes: DataFrame, ctx: RunContext) -> DataFrame:
+    """One audit row for each file."""
+    records = F.when(F.col("status") == file_ops.SUCCESS, F.col("row_count")).otherwise(0)
+    values = [F.lit(PIPELINE_NAME), F.lit("bronze"), F.lit(ctx.run_id), F.col("status"), records]
+    values += [F.col("error_message"), F.lit(ctx.run_ts)]
+    return outcomes.select(*[v.cast(f.dataType).alias(f.name) for v, f in zip(values, AUDIT_SCHEMA.fields)])
+
+
+def unreadable_files(landing, files: DataFrame) -> dict[str, str]:
+    """Files whose content cannot be read, with the error; found by halving, so good files cost few scans."""
+    paths = [r.file_path for r in files.select("file_path").collect()]
 
+    def search(own: list[str]) -> dict[str, str]:
+        some = files.sparkSession.createDataFrame([(p,) for p in own], "file_path string")
+        try:
+            landing.lines_for(some).agg(F.count(F.lit(1)), F.max(F.struct(*RAW_COLUMNS))).collect()
+            return {}
+        except Exception as error:
+            if len(own) == 1:
+                return {own[0]: str(error)}
+        half = len(own) // 2
+        return search(own[:half]) | search(own[half:])
 
-def _upsert_tracker(spark: SparkSession, wh: Warehouse, tracker: DataFrame | None, updates: DataFrame) -> None:
+    return search(paths)
+
+
+def _upsert_tracker(spark: SparkSession, wh: Warehouse, outcomes: DataFrame, pending: DataFrame, ctx: RunContext) -> None:
+    tracker = tables.read_table(spark, wh.path(tables.TRACKER))
+    updates = file_ops.tracker_updates(outcomes, pending, ctx.run_id, ctx.run_ts)
     merged = tables.checkpointed(file_ops.merge_tracker(tracker, updates))
     tables.overwrite(merged, wh.path(tables.TRACKER))
 
@@ -221,7 +241,7 @@ def refine_silver(spark: SparkSession, wh: Warehouse, ctx: RunContext | None = N
             write_audit(spark, wh, [("silver", ctx.run_id, "SUCCESS", 0, None, ctx.run_ts)])
             return {"run_id": ctx.run_id, "empty": True}
         quarantine = txn.quarantine_rows(validated)
-        sources = [r[0] for r in validated.select("source_file").distinct().collect()]
+        sources = validated.select("source_file").distinct()
         tables.replace_rows_of_sources(spark, quarantine, wh.path(tables.QUARANTINE), sources)
         counts = quality.validation_counts(validated, quarantine).first()
         scored = txn.scored_transactions(txn.surviving_lines(validated))

@@ -4,7 +4,6 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payguard.operators import files as file_ops
 from payguard.operators import transactions as txn
@@ -32,9 +31,9 @@ class Landing:
             os.path.join(data_dir, "payment_lines.parquet"),
         )
 
-    def lines_for(self, paths: list[str]) -> DataFrame:
-        """Lines of the given files (a pushed-down IN filter on the path)."""
-        return self.lines.filter(F.col("file_path").isin(paths))
+    def lines_for(self, files: DataFrame) -> DataFrame:
+        """Lines of the files whose ``file_path`` is given."""
+        return self.lines.join(files.select("file_path"), "file_path", "left_semi")
 
     def accepted_batch(self) -> DataFrame:
         """All lines of accepted files in bronze shape (keyed, dated)."""
@@ -62,8 +61,9 @@ class CsvLanding:
     def listing(self) -> DataFrame:
         return landing.list_folders(self.spark, self.folders)
 
-    def lines_for(self, paths: list[str]) -> DataFrame:
-        return landing.read_csv_lines(self.spark, paths)
+    def lines_for(self, files: DataFrame) -> DataFrame:
+        """Lines of the given files; Spark's CSV reader takes their paths as a list."""
+        return landing.read_csv_lines(self.spark, [r.file_path for r in files.select("file_path").collect()])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

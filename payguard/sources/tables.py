@@ -148,11 +148,11 @@ def replace_rows_of_sources(
     spark: SparkSession,
     rows: DataFrame,
     path: str,
-    sources: list[str],
+    sources: DataFrame,
     partition_by: str = "ingestion_date",
     source_column: str = "source_file",
 ) -> None:
-    """Append ``rows``, first dropping rows an earlier attempt wrote for ``sources``.
+    """Append ``rows``, first dropping rows an earlier attempt wrote for the files of ``sources``.
 
     Makes per-file loads repeatable: a retry after a stop replaces what the
     stopped attempt left. Only the partitions the new rows fall in are
@@ -162,18 +162,13 @@ def replace_rows_of_sources(
     existing = read_table(spark, path)
     dates = [r[0] for r in rows.select(partition_by).distinct().collect()]
     stale = []
-    if existing is not None and sources and dates:
-        stale = [
-            r[0]
-            for r in existing.filter(F.col(partition_by).isin(dates) & F.col(source_column).isin(sources))
-            .select(partition_by)
-            .distinct()
-            .collect()
-        ]
+    if existing is not None and dates:
+        earlier = existing.filter(F.col(partition_by).isin(dates)).join(sources, source_column, "left_semi")
+        stale = [r[0] for r in earlier.select(partition_by).distinct().collect()]
     if not stale:
         append(rows, path, partition_by)
         return
-    kept = existing.filter(F.col(partition_by).isin(stale) & ~F.col(source_column).isin(sources))
+    kept = existing.filter(F.col(partition_by).isin(stale)).join(sources, source_column, "left_anti")
     fresh_in_stale = rows.filter(F.col(partition_by).isin(stale))
     contents = kept.unionByName(fresh_in_stale, allowMissingColumns=True)
     replace_partitions(spark, contents, path, partition_by, stale)

@@ -44,6 +44,52 @@ def test_a_failed_overwrite_keeps_the_old_rows(spark, scratch):
     assert tables.read_table(spark, path).count() == 5
 
 
+class Stopped(BaseException):
+    """Ends a run as a killed process would: no handler of the library sees it."""
+
+
+def contents(spark, wh) -> dict:
+    """What each layer holds, without the stamps and names of runs."""
+    found = {}
+    for name in (tables.BRONZE, tables.QUARANTINE, tables.SILVER, tables.GOLD, tables.TRACKER, tables.METRICS):
+        table = tables.read_table(spark, wh.path(name))
+        kept = [c for c in table.columns if not c.endswith("timestamp") and c != "pipeline_run_id"]
+        found[name] = sorted(map(repr, table.select(*sorted(kept)).collect()))
+    return found
+
+
+def test_a_daily_run_stopped_after_any_write_ends_up_the_same(spark, scratch, monkeypatch):
+    first, all_days = landing(spark, list(DAYS)[:3]), landing(spark, list(DAYS))
+    straight, stopped = Warehouse(scratch + "/straight"), Warehouse(scratch + "/stopped")
+    for wh in (straight, stopped):
+        jobs.run_daily(spark, first, wh, threshold=1.0)
+    jobs.run_daily(spark, all_days, straight, threshold=1.0)
+
+    writes = {"left": 0}
+
+    def ending(write):
+        def stopping(*args, **kwargs):
+            write(*args, **kwargs)
+            writes["left"] -= 1
+            if writes["left"] == 0:
+                raise Stopped
+
+        return stopping
+
+    for name in ("append", "replace_partitions"):
+        monkeypatch.setattr(tables, name, ending(getattr(tables, name)))
+    # Each attempt gets one write further than the one before, until one reaches the end.
+    for attempt in range(1, 40):
+        writes["left"] = attempt
+        try:
+            jobs.run_daily(spark, all_days, stopped, threshold=1.0)
+            break
+        except Stopped:
+            pass
+    assert attempt > 5
+    assert contents(spark, stopped) == contents(spark, straight)
+
+
 def write_csv(folder, day) -> str:
     path = os.path.join(folder, f"paysim_transactions_{day}.csv")
     with open(path, "w") as file:
