@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from payguard.llm.words import Words, pieces, split_words, string_bytes
 
 GRAM_SIZES = (3, 4, 5)
+#: Texts scored at once; their n-grams take many times this memory.
+SCORED_BYTES = 8 << 20
 
 
 def word_grams(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +202,7 @@ def score(
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scored(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(rows):
+        for batch in pieces(rows, limit=SCORED_BYTES):
             scores = shared.value.scores(batch.column("text"))
             flags = pa.array((scores >= 0.5).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
@@ -215,7 +217,7 @@ def without_toxic(documents: DataFrame, model: SubwordClassifier, threshold: flo
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def kept(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(rows, text):
+        for batch in pieces(rows, text, SCORED_BYTES):
             yield batch.filter(pa.array(shared.value.scores(batch.column(text)) < threshold))
 
     return documents.mapInArrow(kept, documents.schema)
