@@ -12,6 +12,9 @@ from payguard.llm import decontamination, packing, repeats, simhash, toxicity
 from payguard.llm.queries import table, toxicity_model, word_tokenizer
 from payguard.sources.tables import scratch_root
 
+#: Passages of more than fifty words that stand in several places are cut, however short their words are.
+PASSAGE_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, learnt from the labelled ones, does not call toxic."""
@@ -26,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the long passages that stand in several places."""
-    return repeats.without_repeats(docs)
+    return repeats.without_repeats(docs, words=PASSAGE_WORDS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

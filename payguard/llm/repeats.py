@@ -14,6 +14,10 @@ anywhere else. Such strings are found with a sparse suffix array:
   bytes a step, and marks equal neighbours. An anchor with more blocks than
   one bucket may hold is split over several, whose suffixes are then compared
   across the buckets' boundaries by their hashes.
+
+Passages can be told by their number of words too, as the same number of words
+may take few bytes or many. For that, each text is compared as the hashes of
+its words, eight bytes a word.
 """
 
 import hashlib
@@ -26,13 +30,14 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payguard.llm.words import pieces, string_bytes, strings
+from payguard.llm.words import pieces, split_words, string_bytes, strings
 from payguard.sources.tables import checkpointed
 
 _RNG = np.random.default_rng(2024)
 BYTE_CODES = _RNG.integers(1, 1 << 63, 256, np.uint64)
 STEP = 0x9E3779B97F4A7C15
 UNSTEP = pow(STEP, -1, 1 << 64)
+WORD_BYTES = 8
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -143,6 +148,28 @@ def repeated_spans(texts: DataFrame, length: int = 400, seed: int = 240, bucket:
     return spans.unionByName(_repeats_by_sorting(cut, length))
 
 
+def repeated_word_spans(texts: DataFrame, words: int) -> DataFrame:
+    """``id, start, end``: ranges of words that cover all repeated runs of so many words; they may overlap."""
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def hashed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(rows, limit=8 << 20):
+            found = split_words(batch.column("text"), lower=False)
+            vocabulary = found.vocabulary.cast(pa.binary()).to_pylist()
+            digests = [hashlib.blake2b(w, digest_size=WORD_BYTES).digest() for w in vocabulary]
+            data = np.frombuffer(b"".join(digests), np.uint64)[found.codes].tobytes()
+            bounds = pa.array(found.offsets * WORD_BYTES).buffers()[1]
+            coded = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, bounds, pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), coded.cast(pa.binary())], ["id", "text"])
+
+    coded = texts.mapInArrow(hashed, f"id {id_type}, text binary")
+    length = words * WORD_BYTES
+    spans = repeated_spans(coded, length, max(words * 3 // 5, 1) * WORD_BYTES)
+    first = F.ceil(F.col("start") / WORD_BYTES)  # only strings that start with a word count
+    last = F.floor((F.col("end") - length) / WORD_BYTES)
+    return spans.select("id", first.alias("start"), (last + words).alias("end")).filter(F.col("end") - F.col("start") >= words)
+
+
 def _cut(texts: DataFrame, blocks: DataFrame, length: int, bucket: int) -> DataFrame:
     """The bytes of each block, with the bucket it goes to among those of its anchor."""
     sizes = blocks.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / bucket).alias("buckets"))
@@ -266,23 +293,39 @@ def sort_suffixes(data: np.ndarray, place: np.ndarray, group: np.ndarray, length
     return order, run
 
 
-def _joined_spans(documents: DataFrame, length: int, seed: int, id_column: str, text: str) -> DataFrame:
-    """``row, text, spans``: every document as a struct, with the repeated ranges of its text."""
+def _joined_spans(documents: DataFrame, length: int, seed: int, id_column: str, text: str, words: int = 0) -> DataFrame:
+    """``row, text, spans``: every document as a struct, with the repeated ranges of its text, in bytes or words."""
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    spans = repeated_spans(texts, length, seed).filter(F.col("id").isNotNull())
-    spans = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = repeated_spans(texts, length, seed).withColumn("in_words", F.lit(False))
+    if words:
+        spans = spans.unionByName(repeated_word_spans(texts, words).withColumn("in_words", F.lit(True)))
+    spans = spans.filter(F.col("id").isNotNull())
+    spans = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "in_words"))).alias("spans"))
     rows = documents.select(F.struct(*[c for c in documents.columns if c != text]).alias("row"), F.col(text).alias("text"))
     return rows.join(spans, F.col(f"row.`{id_column}`") == F.col("id"), "left").select("row", "text", "spans")
 
 
+def _word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and end, as ``split_words`` tells them."""
+    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    change = np.diff(inside.astype(np.int8), prepend=0, append=0)
+    return np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+
+
 def _without_spans(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
     """For each text its bytes, the removed ones, their runs, and what is left."""
     data, bounds = string_bytes(strings(batch.column("text")))
     for row, listed in enumerate(batch.column("spans")):
         own = data[bounds[row] : bounds[row + 1]]
         covered = np.zeros(len(own), bool)
-        for start, end in zip(*(x.to_pylist() for x in listed.values.flatten())) if listed.is_valid else ():
-            covered[start:end] = True
+        if listed.is_valid:
+            start, end, in_words = (x.to_numpy(zero_copy_only=False) for x in listed.values.flatten())
+            if in_words.any():
+                begins, stops = _word_bounds(own)
+                start, end = start.copy(), end.copy()
+                start[in_words], end[in_words] = begins[start[in_words]], stops[end[in_words] - 1]
+            for a, b in zip(start, end):
+                covered[a:b] = True
         runs = int((np.diff(covered, prepend=False) & covered).sum())
         yield len(own), int(covered.sum()), runs, own[~covered].tobytes()
 
@@ -310,14 +353,20 @@ def remove_repeats(
 
 
 def without_repeats(
-    documents: DataFrame, length: int = 400, seed: int = 240, id_column: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    length: int = 400,
+    seed: int = 240,
+    id_column: str = "doc_id",
+    text: str = "text",
+    words: int = 0,
 ) -> DataFrame:
     """The rows, in all their columns, with repeated passages cut from their texts.
 
+    Passages of ``length`` bytes go and, if ``words`` is given, also those of so many words.
     A character cut in half goes as a whole. Rows left without any text are
     dropped; rows that had none before stay.
     """
-    joined = _joined_spans(documents, length, seed, id_column, text)
+    joined = _joined_spans(documents, length, seed, id_column, text, words)
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(rows):

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from payguard.llm import article, decontamination, language, likelihood, packing, quality, repeats, simhash, toxicity, vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -94,6 +95,17 @@ def test_repeated_passages(spark, monkeypatch, bucket):
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == (len(text), gone.sum(), runs, kept)
 
 
+def test_the_pipeline_cuts_shared_passages_of_51_short_words(spark):
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("aeknst"), 3)) for _ in range(200)]
+    shared, short = sentence(rng, words, 51), sentence(rng, words, 50)
+    own = [sentence(rng, words, 30) for _ in range(6)]
+    texts = [f"{own[0]} {shared} {own[1]}", f"{own[2]}\n{shared}", f"{own[3]} {short} {own[4]}", f"{short} {own[5]}", None, shared]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, table, "").collect()}
+    assert found == {0: f"{own[0]}  {own[1]}", 1: f"{own[2]}\n", 2: texts[2], 3: texts[3], 4: None}
+
+
 def test_packing_is_an_exact_round_trip(documents, rows):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rng = np.random.default_rng(1)
