@@ -5,7 +5,8 @@ length and its commas to the elements around it, fewer the farther out they
 are, and an element loses points by the share of its text that is links. The
 element with the most points is the article; siblings that score well beside
 it belong to it too. Elements that announce other things by their tag or
-class, such as menus and adverts, take no part.
+class, such as menus and adverts, take no part, unless a class merely tells of
+the layout around the article.
 """
 
 import re
@@ -37,6 +38,11 @@ OTHER_NAMES = frozenset(
     "notices pager pagination popup promo promotion related respond search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Those of them that hold what readers write, which may be longer than the article.
+COMMENT_NAMES = frozenset("comment comments disqus respond".split())
+#: First parts of names that tell what an element has or lacks, not what it is.
+STATES = frozenset("has have no not with without hide show".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: What a new element ends if it is still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}}
 ENDS |= {"th": ENDS["td"], "option": {"option"}}
@@ -44,7 +50,7 @@ ENDS |= {"th": ENDS["td"], "option": {"option"}}
 BARRIERS = frozenset("article aside body div footer form header main nav ol section table td th ul blockquote".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|</?[a-zA-Z][^>]*$", re.S)
-NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
 
@@ -53,6 +59,11 @@ class Element:
     tag: str
     parent: "Element | None"
     dropped: bool
+    other_name: bool = False
+    comments: bool = False
+    held_points: float = 0.0
+    holds_main: bool = False
+    holds_article: bool = False
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -68,6 +79,21 @@ class Element:
         return self.points * (1 - self.link_chars / max(self.chars, 1))
 
 
+def _names(tag: str, attributes: str) -> list[list[str]]:
+    """Names in an element's class, id and role, each as its words; the id of a heading is only a target of links."""
+    values = [value for name, value in NAMES.findall(attributes) if tag not in HEADINGS or name.lower() != "id"]
+    names = [re.findall("[a-z]+", name) for value in values for name in value.lower().split()]
+    return [words for words in names if words and words[0] not in STATES]
+
+
+def _block_text(parts: list[tuple[str, Element]]) -> str:
+    return " ".join("".join(text for text, _ in parts).split())
+
+
+def _points(text: str, owner: Element) -> float:
+    return 0 if owner.tag in HEADINGS or owner.tag == "li" else 1 + text.count(",") + min(len(text) / 100, 3)
+
+
 @dataclass
 class Page:
     """The blocks of a page in order, each with the element it stands in."""
@@ -76,9 +102,10 @@ class Page:
 
     def __init__(self, html: str):
         self.blocks = []
-        self._parts: list[str] = []
-        self._links = 0
+        self._read: list[tuple[list[tuple[str, Element]], Element]] = []  # texts of each block with their elements
+        self._parts: list[tuple[str, Element]] = []
         self._now = Element("html", None, False)
+        self._elements: list[Element] = []
         at = 0
         while token := TOKEN.search(html, at):
             self._text(html[at : token.start()])
@@ -94,27 +121,30 @@ class Page:
                     self._start(tag, token[3])
         self._text(html[at:])
         self._end_block()
+        if any(e.other_name for e in self._elements):
+            self._drop_by_name()
+        for parts, owner in self._read:
+            self._add_block([p for p in parts if not p[1].dropped], owner)
 
     def _text(self, text: str) -> None:
         if text and not self._now.dropped:
-            text = unescape(text)
-            self._parts.append(text)
-            if any(e.tag == "a" for e in self._now.around()):
-                self._links += len(text)
+            self._parts.append((unescape(text), self._now))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self._parts.append(" ")
+            self._parts.append((" ", self._now))
         if tag not in INLINE:
             self._end_block()
             self._end_open({"p"} if tag not in ENDS else ENDS[tag])
         if tag not in VOID:
-            names = {w for value in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
+            names = _names(tag, attributes)
             main = tag in ("html", "body", "article", "main")
             page_header = tag == "header" and all(e.tag != "article" for e in self._now.around())
-            other = tag in OTHER or page_header or (not main and bool(names & OTHER_NAMES))
-            dropped = self._now.dropped or other or bool(HIDDEN.search(attributes))
-            self._now = Element(tag, self._now, dropped)
+            dropped = self._now.dropped or tag in OTHER or page_header or bool(HIDDEN.search(attributes))
+            other_name = not main and any(word in OTHER_NAMES for words in names for word in words)
+            comments = other_name and any(len(words) == 1 and words[0] in COMMENT_NAMES for words in names)
+            self._now = Element(tag, self._now, dropped, other_name, comments)
+            self._elements.append(self._now)
 
     def _end_open(self, tags: set[str]) -> None:
         for element in self._now.around():
@@ -135,16 +165,49 @@ class Page:
                 return
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self._parts).split())
+        if self._parts:
+            self._read.append((self._parts, next(e for e in self._now.around() if e.tag not in INLINE)))
+        self._parts = []
+
+    def _drop_by_name(self) -> None:
+        """Drop elements named as something else, but none that the article stands in.
+
+        That is one with a main element. On pages without an article element
+        outside such names, it is also one with an article element or most of
+        the points, comments aside.
+        """
+        total, free_article = 0.0, False
+        for parts, owner in self._read:
+            text = _block_text(parts)
+            if not text:
+                continue
+            points = _points(text, owner)
+            if not any(e.comments for e in owner.around()):
+                total += points
+            main = article = False
+            named = any(e.other_name for e in owner.around())
+            for element in owner.around():
+                element.held_points += points
+                element.holds_main |= main
+                element.holds_article |= article
+                main |= element.tag == "main"
+                article |= element.tag == "article"
+            free_article |= article and not named
+        for element in self._elements:
+            around = not element.comments and not free_article and (element.holds_article or element.held_points > total / 2)
+            by_name = element.other_name and not element.holds_main and not around
+            element.dropped = element.dropped or element.parent.dropped or by_name
+
+    def _add_block(self, parts: list[tuple[str, Element]], owner: Element) -> None:
+        text = _block_text(parts)
         if text:
-            owner = next(e for e in self._now.around() if e.tag not in INLINE)
             self.blocks.append((text, owner))
+            links = sum(len(t) for t, inner in parts if any(e.tag == "a" for e in inner.around()))
             for element in owner.around():
                 element.chars += len(text)
-                element.link_chars += min(self._links, len(text))
-            if owner.tag not in ("h1", "h2", "h3", "h4", "h5", "h6", "li"):
-                self._reward(owner, 1 + text.count(",") + min(len(text) / 100, 3))
-        self._parts, self._links = [], 0
+                element.link_chars += min(links, len(text))
+            if points := _points(text, owner):
+                self._reward(owner, points)
 
     @staticmethod
     def _reward(paragraph: Element, points: float) -> None:

@@ -218,6 +218,16 @@ def test_main_text():
     assert article.main_text(None) == article.main_text("") == article.main_text("<div") == ""
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-comments", "layout-sidebar-left", "widget"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_names_of_the_layout_do_not_drop_the_article(name, tag):
+    # A made-up page whose wrapper and heading have names that also mark other things.
+    page = f"""<body><div class="{name}"><{tag}><h2 id="search">How to search</h2><p>One, two, three.</p>
+    <p>More <span class="ad">Buy!</span>text.</p></{tag}><div class="sidebar"><p>Beside it.</p></div></div>
+    <div id="comments"><article><p>Nice, very, very, very, very, very nice.</p></article></div></body>"""
+    assert article.main_text(page) == "How to search\nOne, two, three.\nMore text."
+
+
 def test_linked_vectors(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(6, 16))
