@@ -3,8 +3,9 @@
 A page becomes a tree of its elements. Every paragraph passes points for its
 length and its commas to the elements around it, fewer the farther out they
 are, and an element loses points by the share of its text that is links. The
-element with the most points is the article; siblings that score well beside
-it belong to it too. Elements that announce other things by their tag or
+element with the most points leads to the article: all of the article element
+around it, or what is not mostly links in the main element around it. Without
+either, siblings that score well beside it belong to it too. Elements that announce other things by their tag or
 class, such as menus and adverts, take no part, unless a class merely tells of
 the layout around the article.
 """
@@ -54,7 +55,7 @@ NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)"
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     parent: "Element | None"
@@ -216,21 +217,34 @@ class Page:
             element.points += points / (1, 2)[distance] if distance < 2 else points / (3 * distance)
 
     def article(self) -> str:
-        """Blocks of the best element and its siblings, one a line."""
+        """Blocks of the best element and what belongs to it, one a line."""
         holders = {id(e): e for _, owner in self.blocks for e in owner.around() if e.tag not in ("p", "pre")}
         best = max(holders.values(), key=lambda e: e.score, default=None)
         if best is None:
             return ""
 
+        around = list(best.around())
+        whole = next((e for e in reversed(around) if e.tag == "article"), None)
+        main = next((e for e in around if e.tag == "main"), None)
+
+        def in_main(owner: Element) -> bool:
+            """Whether a block stands in the main element, and in no list or part of it that is mostly links."""
+            inner = list(owner.around())
+            if main is None or main not in inner:
+                return False
+            parts = inner[: inner.index(main)]
+            return owner.tag in HEADINGS or all(e.link_chars < e.chars / 2 for e in parts)
+
         def kept(element: Element) -> bool:
-            if element is best:
+            if element is best or element is whole:
                 return True
             if best.parent is None or element.parent is not best.parent:
                 return False
             links = element.link_chars / max(element.chars, 1)
             return element.score >= max(10, best.score / 5) or (element.tag == "p" and element.chars > 80 and links < 0.25)
 
-        return "\n".join(text for text, owner in self.blocks if any(kept(e) for e in owner.around()))
+        belongs = in_main if whole is None else lambda owner: False
+        return "\n".join(text for text, owner in self.blocks if belongs(owner) or any(map(kept, owner.around())))
 
 
 def main_text(html: str | None) -> str:

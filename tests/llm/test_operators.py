@@ -228,6 +228,17 @@ def test_names_of_the_layout_do_not_drop_the_article(name, tag):
     assert article.main_text(page) == "How to search\nOne, two, three.\nMore text."
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_short_parts_of_an_article_stay_beside_a_long_one(tag):
+    # A made-up page with one long part, short ones beside it, and links to other pages.
+    long = "<p>Long, long, long text, with commas, and more.</p>" * 9
+    links = "<ul><li><a href=1>Another page</a><li><a href=2>One more page</a></ul>" if tag == "main" else ""
+    page = f"""<body><div><p>Outside.</p></div><{tag}><h1>Title</h1><p>Short intro.</p><div>{long}</div>
+    <section><h2>Part</h2><p>Short end.</p></section>{links}</{tag}></body>"""
+    lines = article.main_text(page).split("\n")
+    assert lines == ["Title", "Short intro.", *["Long, long, long text, with commas, and more."] * 9, "Part", "Short end."]
+
+
 def test_linked_vectors(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(6, 16))
