@@ -4,7 +4,7 @@ An item may differ from the text by a share of its length in edits. Split
 into one piece more than that budget, it must leave one piece intact wherever
 it leaked, so an automaton looks for exact pieces in one pass over each text.
 Around every hit Myers' bit-parallel algorithm computes the true edit distance
-of the whole item.
+of the whole item; where hits overlap, it reads the text around them once.
 
 Items go to the tasks in blocks of bounded size, each a pass over the texts,
 so a benchmark of any size is compared in full.
@@ -54,6 +54,8 @@ def best_match(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
         rises, falls = down | (full & ~(kept | up)), up & kept
         if distance <= budget and (best is None or distance < best[0]):
             best = distance, end
+            if not distance:
+                break
     return best
 
 
@@ -75,21 +77,32 @@ class Leaks:
     def find(self, text: str) -> dict[int, tuple[int, int]]:
         """Least distance of each leaked item, by its number, and where it starts, give or take its edits."""
         text, found = normalized(text), {}
-        seen: dict[int, int] = {}  # up to where each item's last window has been compared
+        begins: dict[int, set[int]] = defaultdict(set)  # where each item would start, by its pieces
         for last, (size, places) in self.pieces.iter(text):
             for number, offset in places:
-                _, item, budget = self.items[number]
-                start = max(last + 1 - size - offset - budget, 0)
-                end = last + 1 - size - offset + len(item) + budget
-                if end <= seen.get(number, -1) or found.get(number, (1, 0))[0] == 0:
-                    continue
-                seen[number] = end
+                begins[number].add(last + 1 - size - offset)
+        for number, starts in begins.items():
+            _, item, budget = self.items[number]
+            for start, end in _windows(starts, budget, len(item) + budget):
                 match = best_match(item, text[start:end], budget)
                 if match and (number not in found or match[0] < found[number][0]):
                     found[number] = match[0], max(start + match[1] - len(item), 0)
+                if match and not match[0]:
+                    break
         return found
 
 
+def _windows(places: set[int], before: int, after: int) -> list[tuple[int, int]]:
+    """The ranges around some places in a text, in order, with overlapping ones joined."""
+    joined: list[tuple[int, int]] = []
+    for place in sorted(places):
+        start, end = max(place - before, 0), place + after
+        if joined and start < joined[-1][1]:
+            start = joined.pop()[0]
+        joined.append((start, end))
+    return joined
+
+
 def item_blocks(
     benchmark: DataFrame, shortest: int, block_chars: int, item_column: str = "item_id", item_text: str = "text"
 ) -> Iterator[list[tuple]]:

@@ -205,6 +205,16 @@ def test_leaked_items(spark):
         assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
 
 
+def test_a_leaked_item_that_repeats_its_own_wording():
+    rng = np.random.default_rng(10)
+    item = "".join(map(chr, rng.integers(97, 123, 100)))
+    item = item[:22] + item[:11] + item[33:]
+    edited = item[:5] + "#" + item[6:15] + "#" + item[16:]
+    leaks = decontamination.Leaks([(1, item)], 0.08)
+    assert leaks.find("0" * 50 + edited + "0" * 50) == {0: (2, 50)}
+    assert leaks.find("0" * 50 + edited + "0" * 50 + item) == {0: (0, 200)}
+
+
 def test_main_text():
     # A made-up page with what usually surrounds an article.
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header>
