@@ -9,8 +9,7 @@ words stay a distributed table.
 
 Baum-Welch trains the states: tasks run the scaled forward and backward
 recursions over their texts, Spark sums the expected counts, and the next
-round starts from the new model. The first rounds, which only pull the states
-apart, run on a bounded draw of texts; the last ones cover all of them.
+round starts from the new model. Every round covers all texts.
 """
 
 from collections.abc import Iterator
@@ -223,20 +222,16 @@ def train(
     states: int = 8,
     own_symbol_share: float = 1e-4,
     frequent_share: float = 2e-6,
-    first_texts: int = 3000,
-    first_rounds: int = 12,
-    rounds: int = 2,
-    id_column: str = "doc_id",
+    rounds: int = 8,
     text: str = "text",
     seed: int = 5,
 ) -> LanguageModel:
     """Learn word counts and states from all rows; null texts are empty.
 
     Words above ``own_symbol_share`` of all tokens are symbols; counts of
-    words above ``frequent_share`` go to every task. The first rounds use
-    about ``first_texts`` texts, drawn by a hash of their ids.
+    words above ``frequent_share`` go to every task.
     """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    texts = documents.select(F.col(text).alias("text"))
     counts = checkpointed(word_counts(texts))
     ends = texts.count()
     of_class = counts.groupBy("class").agg(F.sum("count").alias("tokens"), F.count(F.lit(1)).alias("words")).toPandas()
@@ -253,10 +248,8 @@ def train(
     usual = np.r_[top["count"].to_numpy()[:own], sizes[0], ends] + PSEUDO_COUNT
     noise = np.random.default_rng(seed).lognormal(0, 0.5, (len(usual), states))
     model = _estimate(np.ones(states), np.eye(states) * 20 * states + 1, usual[:, None] * noise)
-    every = max(1, ends // max(first_texts, 1))
-    drawn = checkpointed(texts.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0)) if ends else texts
-    for number in range(first_rounds + rounds if ends else 0):
-        model = _round(drawn if number < first_rounds else texts, frequent, model)
+    for _ in range(rounds if ends else 0):
+        model = _round(texts, frequent, model)
     return LanguageModel(frequent, model, *sizes, tokens, len(counts.take(1)) and counts.count() + (ends > 0), counts)
 
 

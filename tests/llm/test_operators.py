@@ -123,7 +123,7 @@ def test_packing_is_an_exact_round_trip(documents, rows):
 
 
 def test_likelihoods(documents, rows):
-    model = likelihood.train(documents, first_rounds=6, rounds=1)
+    model = likelihood.train(documents, rounds=7)
     counts = Counter(w for _, text, *_ in rows for w in [*words_of(text), None])
     total, distinct = sum(counts.values()), len(counts)
     assert (model.train_tokens, model.distinct) == (total, distinct)
@@ -135,6 +135,15 @@ def test_likelihoods(documents, rows):
     assert sum(r.score for r in found.values()) > sum(r.base_score for r in found.values())
 
 
+def test_every_training_round_covers_all_texts(spark, monkeypatch):
+    table = spark.range(6500).selectExpr("id AS doc_id", "concat('a b c ', id % 7) AS text")
+    seen = []
+    real = likelihood._round
+    monkeypatch.setattr(likelihood, "_round", lambda texts, *model: seen.append(texts.count()) or real(texts, *model))
+    likelihood.train(table)
+    assert seen and set(seen) == {6500}
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(4)
     start, moves, emissions = rng.random(3), rng.random((3, 3)), rng.random((5, 3))
@@ -272,7 +281,7 @@ OPERATORS = {
     "simhash": simhash.near_duplicate_groups,
     "repeats": repeats.remove_repeats,
     "packing": lambda d: packing.pack_documents(d, TOKENIZER),
-    "likelihood": lambda d: likelihood.score(d, likelihood.train(d, first_rounds=1, rounds=1)),
+    "likelihood": lambda d: likelihood.score(d, likelihood.train(d, rounds=2)),
     "language": lambda d: language.predict(d, language.train(d)),
     "toxicity": lambda d: toxicity.score(d, toxicity.train(d, d.selectExpr("doc_id", "doc_id % 2 AS toxic"))),
     "quality": lambda d: quality.score(d, quality.train(d, d.selectExpr("doc_id", "doc_id % 2 AS quality"))),
