@@ -22,9 +22,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the least id."""
+    """One document of each group of near-duplicates, the one with the least id; of rows that repeat it, one stays."""
     groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.filter("id <> component_id").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    others = groups.filter("id <> component_id").select(F.col("id").alias("doc_id"))
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

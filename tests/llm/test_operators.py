@@ -106,6 +106,16 @@ def test_the_pipeline_cuts_shared_passages_of_51_short_words(spark):
     assert found == {0: f"{own[0]}  {own[1]}", 1: f"{own[2]}\n", 2: texts[2], 3: texts[3], 4: None}
 
 
+def test_the_pipeline_keeps_one_of_repeated_rows(spark):
+    rng = np.random.default_rng(12)
+    words = ["".join(rng.choice(list("aeknst"), 5)) for _ in range(300)]
+    text, other = sentence(rng, words, 90), sentence(rng, words, 90)
+    table = spark.createDataFrame([(1, text), (1, text), (2, text), (3, other)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, "")
+    assert sorted((r.doc_id, r.text) for r in cut.collect()) == [(1, text), (3, other)]
+
+
 def test_packing_is_an_exact_round_trip(documents, rows):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rng = np.random.default_rng(1)
