@@ -5,7 +5,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payguard.llm import article, decontamination, language, likelihood, packing, quality, repeats, simhash, toxicity, vectors
+from payguard.llm import (
+    article,
+    conversations,
+    decontamination,
+    language,
+    likelihood,
+    packing,
+    periodic,
+    quality,
+    repeats,
+    simhash,
+    tokens,
+    toxicity,
+    vectors,
+)
+from payguard.sources.tables import checkpointed, scratch_root
+
+#: Documents with more tokens than this do not fit one training sequence.
+SEQUENCE_TOKENS = 4096
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +111,49 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic."""
     scores = toxicity.score(table(spark, folder, "documents"), toxicity_model(spark, folder))
     return scores.withColumn("held_out", fold(5) == 0)
+
+
+def word_runs(documents: DataFrame) -> DataFrame:
+    """How each document repeats itself: its number of runs, the longest one, and digests of all runs and of what is left."""
+    found = periodic.periodic_runs(documents)
+    longest = F.reduce("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), _longer)
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    lines = F.array_join(F.transform(line, lambda x: F.concat(x, F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.floor(F.col("longest.length") * 1000 / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def _longer(best: Column, run: Column) -> Column:
+    """Of runs in ascending order the first one of the greatest length."""
+    return F.when(best.isNull() | (run["length"] > best["length"]), run).otherwise(best)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of each document in bytes and tokens, and whether it exceeds a training sequence."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = tokens.count_tokens(table(spark, folder, "documents"), model, scratch_root(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def conversation_repairs(turns: DataFrame, conversation_ids: DataFrame) -> DataFrame:
+    """What is wrong with the structure of each conversation, its cheapest repair and a digest of the result.
+
+    ``conversation_ids`` lists the conversations to report on; those without messages have nothing to repair.
+    """
+    plans = checkpointed(conversations.plan_repairs(turns))
+    digests = conversations.digests(conversations.repaired_messages(turns, plans))
+    found = plans.join(digests, "id", "left").withColumnRenamed("id", "conv_id")
+    figures = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    nothing = F.sha2(F.lit(""), 256)
+    return conversation_ids.select("conv_id").distinct().join(found, "conv_id", "left").select(
+        "conv_id",
+        *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in figures],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", nothing).alias("repaired_sha256"),
+    )
