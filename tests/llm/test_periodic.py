@@ -16,8 +16,8 @@ def plain_runs(words, shortest):
                 continue
             length = place + period - start
             part = words[start : start + length]
-            smaller = any(part[q:] == part[:-q] for q in range(1, period))
-            if length >= max(shortest, 2 * period) and not smaller:
+            whole = length >= max(shortest, 2 * period)
+            if whole and not any(part[q:] == part[:-q] for q in range(1, period)):
                 found.append((start, length, period))
             start = place + 1
     return sorted(found, key=lambda run: (run[0], run[2]))
