@@ -5,9 +5,10 @@ length and its commas to the elements around it, fewer the farther out they
 are, and an element loses points by the share of its text that is links. The
 element with the most points leads to the article: all of the article element
 around it, or what is not mostly links in the main element around it. Without
-either, siblings that score well beside it belong to it too. Elements that announce other things by their tag or
-class, such as menus and adverts, take no part, unless a class merely tells of
-the layout around the article.
+either, siblings that score well beside it belong to it too, and so do
+headlines. Elements that announce other things by their tag or class, such as
+menus and adverts, take no part, unless a class merely tells of the layout
+around the article.
 """
 
 import re
@@ -24,11 +25,13 @@ from payguard.llm.words import pieces
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
-RAW = frozenset("script style textarea title noscript template iframe svg math".split())
+RAW = frozenset("script style textarea title noscript template iframe svg annotation".split())
 #: Elements that do not end a block of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    "math menclose mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd "
+    "mtext mtr munder munderover semantics".split()
 )
 #: Elements that are never part of an article.
 OTHER = frozenset("nav footer aside form button select dialog menu head".split())
@@ -39,6 +42,11 @@ OTHER_NAMES = frozenset(
     "notices pager pagination popup promo promotion related respond search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Words that go with them in a name, as in "share-buttons". Inside an article no others may, so "social-impact" stays.
+COMPANIONS = frozenset(
+    "area articles bar block box button buttons container form icon icons inner item items label links list panel posts "
+    "section signup slot top bottom left right unit wrap wrapper".split()
+)
 #: Those of them that hold what readers write, which may be longer than the article.
 COMMENT_NAMES = frozenset("comment comments disqus respond".split())
 #: First parts of names that tell what an element has or lacks, not what it is.
@@ -50,7 +58,10 @@ ENDS |= {"th": ENDS["td"], "option": {"option"}}
 #: Elements that such an implied end does not reach beyond.
 BARRIERS = frozenset("article aside body div footer form header main nav ol section table td th ul blockquote".split())
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|</?[a-zA-Z][^>]*$", re.S)
+#: Comments, declarations and tags; a quote only opens a value after an equals sign.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|</?[a-zA-Z][^>]*$", re.S
+)
 NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 
@@ -68,6 +79,7 @@ class Element:
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
+    heading_chars: int = 0
 
     def around(self) -> Iterator["Element"]:
         element = self
@@ -87,6 +99,12 @@ def _names(tag: str, attributes: str) -> list[list[str]]:
     return [words for words in names if words and words[0] not in STATES]
 
 
+def _is_other(name: list[str], in_article: bool) -> bool:
+    """Whether a name marks something beside the article; inside one, all of its words have to fit that."""
+    told = [word in OTHER_NAMES for word in name]
+    return any(told) and (not in_article or all(t or w in COMPANIONS for t, w in zip(told, name)))
+
+
 def _block_text(parts: list[tuple[str, Element]]) -> str:
     return " ".join("".join(text for text, _ in parts).split())
 
@@ -142,7 +160,8 @@ class Page:
             main = tag in ("html", "body", "article", "main")
             page_header = tag == "header" and all(e.tag != "article" for e in self._now.around())
             dropped = self._now.dropped or tag in OTHER or page_header or bool(HIDDEN.search(attributes))
-            other_name = not main and any(word in OTHER_NAMES for words in names for word in words)
+            inside = any(e.tag == "article" for e in self._now.around())
+            other_name = not main and any(_is_other(words, inside) for words in names)
             comments = other_name and any(len(words) == 1 and words[0] in COMMENT_NAMES for words in names)
             self._now = Element(tag, self._now, dropped, other_name, comments)
             self._elements.append(self._now)
@@ -207,6 +226,7 @@ class Page:
             for element in owner.around():
                 element.chars += len(text)
                 element.link_chars += min(links, len(text))
+                element.heading_chars += len(text) * (owner.tag in HEADINGS)
             if points := _points(text, owner):
                 self._reward(owner, points)
 
@@ -241,6 +261,8 @@ class Page:
             if best.parent is None or element.parent is not best.parent:
                 return False
             links = element.link_chars / max(element.chars, 1)
+            if element.heading_chars == element.chars and links < 0.5:
+                return True  # a headline that stands in an element of its own
             return element.score >= max(10, best.score / 5) or (element.tag == "p" and element.chars > 80 and links < 0.25)
 
         belongs = in_main if whole is None else lambda owner: False

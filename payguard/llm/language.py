@@ -28,9 +28,10 @@ ALPHABET = 1 << 16
 
 
 def letter_words(texts: pa.Array) -> Words:
-    """Words of letters and their marks, in lower case; all else separates them."""
+    """Words of letters and their marks, in lower case; all else separates them, marks without a letter too."""
     words = split_words(strings(texts))
     letters = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM]+", " ")
+    letters = pc.replace_substring_regex(letters, r"(^| )\pM+", " ")
     parts = split_words(letters, lower=False)
     counts = parts.counts[words.codes]
     ends = np.r_[0, np.cumsum(counts)]
@@ -192,7 +193,8 @@ def train(
     drawn = known.select("id", "language", F.xxhash64("id").alias("draw"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy("draw", "id"))
     drawn = drawn.withColumn("rank", rank).filter(F.col("rank") <= texts_a_language).select("id").distinct()
-    sample = known.join(drawn, "id").orderBy("id", "text").toArrow()
+    # At most so many ids a language, so they go to every task and no other text is shuffled.
+    sample = known.join(F.broadcast(drawn), "id").orderBy("id", "text").toArrow()
     if not sample.num_rows:
         return None
     languages = np.array(sample.column("language").to_pylist())

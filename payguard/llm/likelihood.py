@@ -7,9 +7,10 @@ word by its share of the class. So the part of the model that depends on
 states has a fixed size at any size of the corpus, while the counts of all
 words stay a distributed table.
 
-Baum-Welch trains the states: tasks run the scaled forward and backward
-recursions over their texts, Spark sums the expected counts, and the next
-round starts from the new model. Every round covers all texts.
+Baum-Welch trains the states: texts are stored as symbols once, tasks run the
+scaled forward and backward recursions over them, Spark sums the expected
+counts, and the next part of the texts starts from the new model. Every pass
+covers all texts.
 """
 
 from collections.abc import Iterator
@@ -18,14 +19,16 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.llm.words import Words, pieces, split_words, string_bytes
-from payguard.sources.tables import checkpointed
+from payguard.sources.tables import checkpointed, scratch_root
 
 CLASSES = 4096
 PSEUDO_COUNT = 0.5
+#: How symbols are stored; shares of at least a ten-thousandth and the classes leave far fewer than it can tell apart.
+SYMBOL = np.dtype("<u2")
 
 
 def spelling_classes(vocabulary: pa.Array) -> np.ndarray:
@@ -169,31 +172,67 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted_batches.groupBy("word", "class").agg(F.sum("count").alias("count"))
 
 
-def _round(texts: DataFrame, frequent: Frequent, model: StateModel) -> StateModel:
-    """One Baum-Welch round over all rows of ``text``."""
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, model))
+def store_symbols(texts: DataFrame, frequent: Frequent, folder: str, parts: int) -> None:
+    """Write the symbols of all texts once, as 16-bit numbers, dealt to ``parts`` parts of about equal size."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def encoded(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = TaskContext.get().partitionId()
+        for batch in pieces(rows):
+            symbols, offsets = shared.value.encode(split_words(batch.column("text")))
+            buffers = [None, pa.py_buffer(offsets * SYMBOL.itemsize), pa.py_buffer(symbols.astype(SYMBOL))]
+            symbols = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, buffers).cast(pa.binary())
+            part = (begun + np.arange(batch.num_rows)) % parts
+            begun += batch.num_rows
+            yield pa.RecordBatch.from_arrays([pa.array(part), symbols], ["part", "symbols"])
+
+    texts.select("text").mapInArrow(encoded, "part long, symbols binary").write.partitionBy("part").parquet(folder)
+    shared.unpersist()
+
+
+def _expected(symbols: DataFrame, model: StateModel) -> np.ndarray:
+    """The counts of :func:`expected_counts` over all rows of ``symbols``: starts, then moves, then emissions."""
+    shared = symbols.sparkSession.sparkContext.broadcast(model)
     states = len(model.start)
     names = [f"state_{k}" for k in range(states)]
 
     def counted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, current = shared.value
-        total = None
-        for batch in pieces(rows):
-            counts = expected_counts(current, *known.encode(split_words(batch.column("text"))))
-            total = counts if total is None else [a + b for a, b in zip(total, counts)]
-        if total is not None:
-            table = np.concatenate([total[0][None], total[1], total[2]])
-            used = np.flatnonzero(table.any(axis=1))
-            columns = [pa.array(used), *(pa.array(table[used, k]) for k in range(states))]
-            yield pa.RecordBatch.from_arrays(columns, ["row", *names])
+        total = np.zeros((1 + states + len(model.emissions), states))
+        for batch in pieces(rows, "symbols", 8 << 20):
+            data, bounds = string_bytes(batch.column("symbols"))
+            own = np.frombuffer(data.tobytes(), SYMBOL).astype(np.int64)
+            starts, moves, emissions = expected_counts(shared.value, own, bounds // SYMBOL.itemsize)
+            total += np.concatenate([starts[None], moves, emissions])
+        used = np.flatnonzero(total.any(axis=1))
+        columns = [pa.array(used), *(pa.array(total[used, k]) for k in range(states))]
+        yield pa.RecordBatch.from_arrays(columns, ["row", *names])
 
     schema = ", ".join(["row long", *(f"{n} double" for n in names)])
-    summed = texts.select("text").mapInArrow(counted, schema).groupBy("row").agg(*[F.sum(n).alias(n) for n in names])
+    summed = symbols.select("symbols").mapInArrow(counted, schema).groupBy("row").agg(*[F.sum(n).alias(n) for n in names])
     found = summed.toPandas()
     shared.unpersist()
     table = np.zeros((1 + states + len(model.emissions), states))
     table[found["row"].to_numpy()] = found[names].to_numpy()
-    return _estimate(table[0], table[1 : 1 + states], table[1 + states :])
+    return table
+
+
+def baum_welch(spark: SparkSession, folder: str, model: StateModel, passes: int, parts: int) -> StateModel:
+    """Train on the stored symbols. Every pass covers all texts.
+
+    The model is estimated anew after each part, from the latest counts of
+    every part seen so far, so a pass brings it as far as several rounds that
+    wait for all texts.
+    """
+    states = len(model.start)
+    latest: dict[int, np.ndarray] = {}
+    for _ in range(passes):
+        for part in range(parts):
+            symbols = spark.read.schema("symbols binary, part long").parquet(folder).filter(F.col("part") == part)
+            latest[part] = _expected(symbols, model)
+            total = sum(latest.values())
+            if total.any():
+                model = _estimate(total[0], total[1 : 1 + states], total[1 + states :])
+    return model
 
 
 def _estimate(starts: np.ndarray, moves: np.ndarray, emissions: np.ndarray) -> StateModel:
@@ -222,9 +261,10 @@ def train(
     states: int = 8,
     own_symbol_share: float = 1e-4,
     frequent_share: float = 2e-6,
-    rounds: int = 8,
+    passes: int = 3,
+    parts: int = 4,
     text: str = "text",
-    seed: int = 5,
+    seed: int = 7,
 ) -> LanguageModel:
     """Learn word counts and states from all rows; null texts are empty.
 
@@ -248,9 +288,11 @@ def train(
     usual = np.r_[top["count"].to_numpy()[:own], sizes[0], ends] + PSEUDO_COUNT
     noise = np.random.default_rng(seed).lognormal(0, 0.5, (len(usual), states))
     model = _estimate(np.ones(states), np.eye(states) * 20 * states + 1, usual[:, None] * noise)
-    for _ in range(rounds if ends else 0):
-        model = _round(texts, frequent, model)
-    return LanguageModel(frequent, model, *sizes, tokens, len(counts.take(1)) and counts.count() + (ends > 0), counts)
+    if ends:
+        folder = scratch_root(texts.sparkSession, "symbols")
+        store_symbols(texts, frequent, folder, parts)
+        model = baum_welch(texts.sparkSession, folder, model, passes, parts)
+    return LanguageModel(frequent, model, *sizes, tokens, counts.count() + (ends > 0), counts)
 
 
 def score(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:

@@ -24,6 +24,10 @@ from tokenizers import Tokenizer
 from payguard.llm.words import pieces, ragged_take, split_words
 from payguard.sources.tables import checkpointed
 
+#: About how many bytes an encoded word takes besides its letters.
+WORD_SIZE = 250
+#: Words that are not cut at punctuation: they may name a special token, or lower-case to a letter and a mark.
+WHOLE_WORDS = "<\\||İ"
 PIECE_FIELDS = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -32,23 +36,26 @@ class WordTokenizer:
 
     For tokenizers that drop white space and never join letters with the
     punctuation after them, as BPE with word ends does. Encoded words are
-    remembered up to a fixed number and then encoded anew.
+    remembered until they take about ``remembered`` bytes.
     """
 
-    def __init__(self, file: str, remembered: int = 1_500_000):
+    def __init__(self, file: str, remembered: int = 48 << 20):
         self._tokenizer = Tokenizer.from_file(file)
         self._remembered = remembered
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of all encoded words."""
         self._known: dict[str, int] = {}
+        self._size = 0
         self._ids, self._bounds = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
 
     def _encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All remembered ids, their bounds, and the place of each part in them."""
-        if len(self._known) > self._remembered:
-            self._forget()
+        if self._size > self._remembered:
+            self.forget()
         if new := [p for p in parts if p not in self._known]:
+            self._size += sum(map(len, new)) + WORD_SIZE * len(new)
             ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
             self._ids.append(np.fromiter((i for own in ids for i in own), np.uint32))
@@ -60,7 +67,7 @@ class WordTokenizer:
         """The ids of each text, in order."""
         words = split_words(texts, lower=False)
         vocabulary = words.vocabulary
-        plain = pc.invert(pc.match_substring(vocabulary, "<|"))  # may name a special token
+        plain = pc.invert(pc.match_substring_regex(vocabulary, WHOLE_WORDS))
         apart = pc.replace_substring_regex(pc.ascii_lower(vocabulary), r"(\pL)([!-&(-/:-@\[-`{-~])", r"\1 \2")
         parts = split_words(pc.if_else(plain, apart, vocabulary), lower=False)
         part_ids, part_bounds, place = self._encode(parts.vocabulary.to_pylist())
@@ -109,24 +116,27 @@ def pack_documents(
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, worker, placed = _tokenizer(tokenizer_file), TaskContext.get().partitionId(), Counter()
-        for batch in pieces(rows, limit=16 << 20):
-            found = []
+        for batch in pieces(rows, limit=4 << 20):
+            found, parts = [], []
             for row, ids in enumerate(encode(batch.column("text"))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 start = 0
                 for length in cuts(len(ids), capacity):
-                    part = ids[start : start + length].tobytes()
+                    part = ids[start : start + length]
                     fill = int(classes[np.searchsorted(classes, capacity // length, "right") - 1])
-                    found.append((row, start, length, zlib.crc32(part), len(ids), fill, placed[fill], part))
+                    found.append((row, start, length, zlib.crc32(part), len(ids), fill, placed[fill]))
+                    if keep_ids:
+                        parts.append(part.tobytes())
                     placed[fill] += 1
                     start += length
-            row, *columns, parts = zip(*found)
+            row, *columns = zip(*found)
             columns = [batch.column("doc_id").take(pa.array(row)), *(pa.array(c, pa.int64()) for c in columns)]
             columns.append(pa.array(np.full(len(row), worker, np.int64)))
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "fill", "place", "worker"]
             if keep_ids:
                 columns, names = [*columns, pa.array(parts, pa.binary())], [*names, "ids"]
             yield pa.RecordBatch.from_arrays(columns, names)
+        encode.forget()
 
     schema = f"doc_id {id_type}, {PIECE_FIELDS}, fill long, place long, worker long" + ", ids binary" * keep_ids
     placed = _in_sequences(checkpointed(source.mapInArrow(cut, schema)), capacity)
@@ -140,7 +150,7 @@ _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
 def _tokenizer(file: str) -> WordTokenizer:
-    """The tokenizer of this Python worker, which keeps its words from one task to the next."""
+    """The tokenizer of this Python worker, read once for all its tasks."""
     if file not in _TOKENIZERS:
         _TOKENIZERS[file] = WordTokenizer(file)
     return _TOKENIZERS[file]

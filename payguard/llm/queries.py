@@ -25,6 +25,9 @@ from payguard.sources.tables import checkpointed, scratch_root
 #: Documents with more tokens than this do not fit one training sequence.
 SEQUENCE_TOKENS = 4096
 
+#: Passages of more than fifty words that stand in several places count as repeated, however short their words are.
+PASSAGE_WORDS = 51
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -70,8 +73,11 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands elsewhere too, and a digest of what is left without it."""
-    left = repeats.remove_repeats(table(spark, folder, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    documents = table(spark, folder, "documents")
+    left = repeats.remove_repeats(documents)
+    left = left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    in_words = repeats.repeated_word_counts(documents, PASSAGE_WORDS)
+    return left.join(in_words, "doc_id", "left").fillna(0, "n_repeated_words")
 
 
 def article_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payguard.llm.words import pieces, split_words, string_bytes, strings
@@ -170,6 +170,24 @@ def repeated_word_spans(texts: DataFrame, words: int) -> DataFrame:
     return spans.select("id", first.alias("start"), (last + words).alias("end")).filter(F.col("end") - F.col("start") >= words)
 
 
+def repeated_word_counts(documents: DataFrame, words: int, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, n_repeated_words`` for documents with runs of ``words`` words that stand elsewhere too.
+
+    Words count once, however many such runs cover them. Documents without an
+    id are compared but not reported.
+    """
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    spans = repeated_word_spans(texts, words).filter(F.col("id").isNotNull())
+    spans = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    nothing = F.struct(F.lit(0).cast("long").alias("count"), F.lit(0).cast("long").alias("reach"))
+
+    def add(known: Column, span: Column) -> Column:
+        reach = F.greatest(known["reach"], span["end"])
+        return F.struct((known["count"] + reach - F.greatest(known["reach"], span["start"])).alias("count"), reach.alias("reach"))
+
+    return spans.select(F.col("id").alias("doc_id"), F.reduce("spans", nothing, add)["count"].alias("n_repeated_words"))
+
+
 def _cut(texts: DataFrame, blocks: DataFrame, length: int, bucket: int) -> DataFrame:
     """The bytes of each block, with the bucket it goes to among those of its anchor."""
     sizes = blocks.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / bucket).alias("buckets"))

@@ -23,6 +23,8 @@ from payguard.operators.graph import connected_components
 from payguard.sources.tables import checkpointed
 
 SLACK = 0.06
+#: Only vectors that agree in these columns are compared.
+SPACE = ["label", "size"]
 
 
 @dataclass(frozen=True)
@@ -170,8 +172,9 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept``: one row for each vector.
 
-    Vectors that are null, zero, of another length than most or hold null or
-    non-finite components, and those without a label, link with nothing.
+    Vectors that are null, zero or hold null or non-finite components, and
+    those without a label, link with nothing. Vectors of different lengths do
+    not link either.
     Equal vectors of a label are merged before the search and counted after
     it. Centroids come from at most ``sample_size`` vectors; all are indexed.
     """
@@ -181,16 +184,14 @@ def near_duplicate_vectors(
     real = F.col("embedding").isNotNull() & F.col("label").isNotNull() & F.col("id").isNotNull()
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = source.filter(real & finite & F.exists("embedding", lambda x: x != 0))
-    usual = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    merged = usable.filter(F.size("embedding") == (usual["size"] if usual else 0))
-    merged = merged.groupBy("label", "embedding").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    merged = checkpointed(merged)
+    merged = usable.groupBy("label", "embedding").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    merged = checkpointed(merged.withColumn("size", F.size("embedding")))
     known = usable.join(merged.withColumnRenamed("id", "first"), ["label", "embedding"]).select("id", "first", "copies")
 
-    sample = merged.orderBy(F.xxhash64("id"), "id").limit(sample_size).select("label", "embedding").toPandas()
+    sample = merged.orderBy(F.xxhash64("id"), "id").limit(sample_size).select(*SPACE, "embedding").toPandas()
     total = merged.count()
     centres = {}
-    for value, rows in sample.groupby("label"):
+    for value, rows in sample.groupby(SPACE):
         count = -(-len(rows) * total // max(len(sample), 1) // shard_size)
         centres[value] = centroids(_unit(_matrix(rows["embedding"])), min(count, max(len(rows) // 8, 1)))
     while True:
@@ -208,24 +209,19 @@ def near_duplicate_vectors(
 
 def _find_links(merged: DataFrame, centres: dict, cosine: float, overlap: int) -> tuple[DataFrame, DataFrame]:
     """``id, links`` with the linked vectors of each merged one, and ``src, dst`` edges that connect the linked."""
-    bases = dict(zip(centres, np.cumsum([0, *map(len, centres.values())]).tolist()))
-    id_type = merged.schema["id"].dataType.simpleString()
-    shared = merged.sparkSession.sparkContext.broadcast((centres, bases))
+    id_type, label_type = (merged.schema[c].dataType.simpleString() for c in ("id", "label"))
+    shared = merged.sparkSession.sparkContext.broadcast(centres)
 
     def place(batches):
-        all_centres, base = shared.value
         for rows in batches:
-            for value, own in rows.groupby("label"):
+            for value, own in rows.groupby(SPACE):
                 units = _unit(_matrix(own["embedding"]))
-                # A label without a sampled vector has one shard of its own.
-                centre = all_centres.get(value, units[:1] * 0)
+                # Vectors of a label and length without a sampled one are a single shard.
+                centre = shared.value.get(value, units[:1] * 0)
                 order = np.argsort(-(units @ centre.T), axis=1, kind="stable")[:, :overlap]
-                first = base.get(value, -1 - abs(hash(value)) % (1 << 40))
-                yield pd.DataFrame(
-                    {"id": own["id"], "copies": own["copies"], "unit": list(units), "shards": list(order + first)}
-                )
+                yield own[[*SPACE, "id", "copies"]].assign(unit=list(units), shards=list(order))
 
-    schema = f"id {id_type}, copies long, unit array<double>, shards array<long>"
+    schema = f"label {label_type}, size int, id {id_type}, copies long, unit array<double>, shards array<long>"
     members = checkpointed(merged.mapInPandas(place, schema)).withColumn("shard", F.explode("shards"))
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
@@ -234,7 +230,7 @@ def _find_links(merged: DataFrame, centres: dict, cosine: float, overlap: int) -
         neighbours, bounds = both_ways(pruned_neighbours(_matrix(rows["unit"]).astype(np.float32)))
         return pd.DataFrame({"id": ids, "neighbours": np.split(ids[neighbours], bounds[1:-1])})
 
-    lists = members.groupBy("shard").applyInPandas(build, f"id {id_type}, neighbours array<{id_type}>")
+    lists = members.groupBy(*SPACE, "shard").applyInPandas(build, f"id {id_type}, neighbours array<{id_type}>")
     united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
@@ -263,7 +259,7 @@ def _find_links(merged: DataFrame, centres: dict, cosine: float, overlap: int) -
         found = pd.DataFrame({"id": ids, "links": sums.astype(np.int64), "root": ids[root]})
         return found[found["links"] > 0]
 
-    found = members.join(united, "id").groupBy("shard").applyInPandas(find, f"id {id_type}, links long, root {id_type}")
+    found = members.join(united, "id").groupBy(*SPACE, "shard").applyInPandas(find, f"id {id_type}, links long, root {id_type}")
     found = checkpointed(found)
     edges = found.select(F.col("id").alias("src"), F.col("root").alias("dst"))
     return found.groupBy("id").agg(F.sum("links").alias("links")), edges
@@ -272,19 +268,18 @@ def _find_links(merged: DataFrame, centres: dict, cosine: float, overlap: int) -
 def _recall(merged: DataFrame, links: DataFrame, cosine: float, most: int = 500) -> float:
     """Share of the true links of some vectors, compared with all others, that were found."""
     drawn = merged.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(most).toPandas()
-    shared = merged.sparkSession.sparkContext.broadcast(
-        (drawn["id"].to_numpy(), drawn["label"].to_numpy(), _unit(_matrix(drawn["embedding"])))
-    )
+    queries = {value: (own["id"].to_numpy(), _unit(_matrix(own["embedding"]))) for value, own in drawn.groupby(SPACE)}
+    shared = merged.sparkSession.sparkContext.broadcast(queries)
     id_type = merged.schema["id"].dataType.simpleString()
 
     def compare(batches):
-        ids, labels, queries = shared.value
         for rows in batches:
-            if len(rows):
-                near = queries @ _unit(_matrix(rows["embedding"])).T >= cosine
-                near &= labels[:, None] == rows["label"].to_numpy()
-                near &= ids[:, None] != rows["id"].to_numpy()
-                yield pd.DataFrame({"id": ids, "true": near @ rows["copies"].to_numpy()})
+            for value, own in rows.groupby(SPACE):
+                if value in shared.value:
+                    ids, units = shared.value[value]
+                    near = units @ _unit(_matrix(own["embedding"])).T >= cosine
+                    near &= ids[:, None] != own["id"].to_numpy()
+                    yield pd.DataFrame({"id": ids, "true": near @ own["copies"].to_numpy()})
 
     true = merged.mapInPandas(compare, f"id {id_type}, true long").groupBy("id").agg(F.sum("true").alias("true"))
     both = true.join(links, "id", "left").agg(F.sum(F.least("true", F.coalesce("links", F.lit(0)))), F.sum("true"))

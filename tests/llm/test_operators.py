@@ -95,6 +95,14 @@ def test_repeated_passages(spark, monkeypatch, bucket):
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == (len(text), gone.sum(), runs, kept)
 
 
+def test_words_of_repeated_passages(spark):
+    words = [f"w{i}" for i in range(300)]
+    texts = [words[:80], words[20:75] + ["end"], words[100:180] * 2, words[200:250] + ["x"] + words[200:250], None]
+    table = spark.createDataFrame([(i, t and " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.n_repeated_words for r in repeats.repeated_word_counts(table, 51).collect()}
+    assert found == {0: 55, 1: 55, 2: 160}
+
+
 def test_the_pipeline_cuts_shared_passages_of_51_short_words(spark):
     rng = np.random.default_rng(8)
     words = ["".join(rng.choice(list("aeknst"), 3)) for _ in range(200)]
@@ -132,8 +140,20 @@ def test_packing_is_an_exact_round_trip(documents, rows):
     assert packed["doc_id"].nunique() == len(rows)
 
 
+def test_tokenizer_on_unusual_letters():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    rng = np.random.default_rng(3)
+    alphabet = [*"ab cİIıßéǅΣς.,!?'-()<|>\u0301\u0307\u0130\u1e9e\ufb01½٣中🙂\u200d\ufe0f\t", "<|endoftext|>", "it's ", "ALİ, VELİ."]
+    texts = ["".join(rng.choice(alphabet, rng.integers(1, 14))) for _ in range(20000)]
+    encode = packing.WordTokenizer(TOKENIZER, remembered=1 << 20)
+    for start in range(0, len(texts), 4000):
+        own = texts[start : start + 4000]
+        expected = [e.ids for e in tokenizer.encode_batch(own, add_special_tokens=False)]
+        assert [ids.tolist() for ids in encode(pa.array(own))] == expected
+
+
 def test_likelihoods(documents, rows):
-    model = likelihood.train(documents, rounds=7)
+    model = likelihood.train(documents)
     counts = Counter(w for _, text, *_ in rows for w in [*words_of(text), None])
     total, distinct = sum(counts.values()), len(counts)
     assert (model.train_tokens, model.distinct) == (total, distinct)
@@ -145,13 +165,18 @@ def test_likelihoods(documents, rows):
     assert sum(r.score for r in found.values()) > sum(r.base_score for r in found.values())
 
 
-def test_every_training_round_covers_all_texts(spark, monkeypatch):
+def test_every_training_pass_covers_all_texts(spark, monkeypatch):
     table = spark.range(6500).selectExpr("id AS doc_id", "concat('a b c ', id % 7) AS text")
     seen = []
-    real = likelihood._round
-    monkeypatch.setattr(likelihood, "_round", lambda texts, *model: seen.append(texts.count()) or real(texts, *model))
-    likelihood.train(table)
-    assert seen and set(seen) == {6500}
+    real = likelihood._expected
+    monkeypatch.setattr(likelihood, "_expected", lambda part, model: seen.append(part.count()) or real(part, model))
+    likelihood.train(table, passes=2, parts=3)
+    assert len(seen) == 6 and sum(seen[:3]) == sum(seen[3:]) == 6500 and min(seen) > 2000
+
+
+def test_a_corpus_of_empty_texts(spark):
+    model = likelihood.train(spark.createDataFrame([(1, ""), (2, None), (3, " ")], "doc_id long, text string"))
+    assert (model.train_tokens, model.distinct) == (3, 1)
 
 
 def test_forward_recursion_sums_over_all_paths():
@@ -181,6 +206,13 @@ def test_languages(documents, rows):
     assert {found[d].lang_pred for d, text, *_ in rows if not any(c.isalpha() for c in text or "")} == {"und"}
 
 
+def test_texts_without_a_letter_have_no_language(spark, documents):
+    texts = ["❤️", "1️⃣", "\u0301", "12 \u0301a", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred == "und" for r in language.predict(table, language.train(documents)).collect()}
+    assert found == {0: True, 1: True, 2: True, 3: False, 4: True}
+
+
 def test_a_language_model_spreads_one_over_what_may_follow():
     words = ["abab", "abba", "baab", "aab"]
     models = language.fit(pa.array(words * 5), np.array(["x"] * 20))
@@ -268,6 +300,25 @@ def test_short_parts_of_an_article_stay_beside_a_long_one(tag):
     assert lines == ["Title", "Short intro.", *["Long, long, long text, with commas, and more."] * 9, "Part", "Short end."]
 
 
+def test_parts_of_an_article_with_unusual_markup():
+    # Made-up pages: a name that only begins like a share bar, a formula, and a quote too many.
+    body = "<p>Long, long, long text, with commas, and more.</p>" * 5
+    page = f"""<article><h1>T</h1>{body}<section id="social-impact"><p>Some impact.</p></section>
+    <div class="share-buttons"><p>Share it.</p></div><p class="x"">Area <math><mi>r</mi><mo>=</mo><mn>2</mn>
+    <annotation>r=2</annotation></math>.</p></article>"""
+    assert article.main_text(page).split("\n")[-2:] == ["Some impact.", "Area r=2 ."]
+    page = f"<body><div class='a'><h1>Headline</h1></div><div class='b'>{body}</div></body>"
+    assert article.main_text(page).split("\n")[0] == "Headline"
+
+
+def test_vectors_link_within_their_label_and_length(spark):
+    rows = [(i, [1.0, 2.0, 3.0], label) for i, label in enumerate([2, -2, 2, -2, 7])]
+    rows += [(10 + i, [1.0, 2.0], 2) for i in range(2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = vectors.near_duplicate_vectors(table, sample_size=1)
+    assert {r.vec_id: r.component_id for r in found.collect()} == {0: 0, 1: 1, 2: 0, 3: 1, 4: 4, 10: 10, 11: 10}
+
+
 def test_linked_vectors(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(6, 16))
@@ -291,7 +342,7 @@ OPERATORS = {
     "simhash": simhash.near_duplicate_groups,
     "repeats": repeats.remove_repeats,
     "packing": lambda d: packing.pack_documents(d, TOKENIZER),
-    "likelihood": lambda d: likelihood.score(d, likelihood.train(d, rounds=2)),
+    "likelihood": lambda d: likelihood.score(d, likelihood.train(d, passes=1)),
     "language": lambda d: language.predict(d, language.train(d)),
     "toxicity": lambda d: toxicity.score(d, toxicity.train(d, d.selectExpr("doc_id", "doc_id % 2 AS toxic"))),
     "quality": lambda d: quality.score(d, quality.train(d, d.selectExpr("doc_id", "doc_id % 2 AS quality"))),
