@@ -292,3 +292,34 @@ def line_accounting(lines: DataFrame, listing: DataFrame) -> DataFrame:
     counted = files.join(fates, "file_path", "left").select("file_path", "ingestion_date", *counts)
     held = F.col("delivered") - sum((F.col(n) for n in names), F.lit(0))
     return counted.select("file_path", "ingestion_date", "delivered", held.alias("not_loaded"), *names)
+
+
+def payment_in_context(silver: DataFrame, day_steps: int = 24) -> DataFrame:
+    """Each payment against what its sender did in earlier steps.
+
+    Payments of one step do not count as earlier than each other. The windows
+    run over one row a sender and step, of which a simulated month has at most
+    744, so a sender with a large share of all payments fills no task.
+    """
+    amount = F.coalesce(F.col("amount"), F.lit(0.0))
+    steps = silver.groupBy("sender_id", "step").agg(
+        F.count(F.lit(1)).alias("txns"), F.max("amount").alias("max_amount"), F.sum(amount).alias("amount")
+    )
+    by_step = Window.partitionBy("sender_id").orderBy("step")
+    past, day = by_step.rangeBetween(Window.unboundedPreceding, -1), by_step.rangeBetween(-day_steps, -1)
+    earlier = steps.select(
+        "sender_id",
+        "step",
+        F.coalesce(F.sum("txns").over(past), F.lit(0)).alias("past_txns"),
+        F.max("max_amount").over(past).alias("past_max_amount"),
+        F.coalesce(F.sum("txns").over(day), F.lit(0)).alias("day_txns"),
+        F.coalesce(F.sum("amount").over(day), F.lit(0.0)).alias("day_amount"),
+        (F.col("step") - F.max("step").over(past)).cast("int").alias("steps_since_last"),
+    )
+    met = silver.groupBy("sender_id", "receiver_id").agg(F.min("step").alias("_met"))
+    return (
+        silver.select("transaction_id", "sender_id", "receiver_id", "step")
+        .join(earlier, ["sender_id", "step"])
+        .join(met, ["sender_id", "receiver_id"])
+        .select("transaction_id", *earlier.columns[2:], (F.col("step") == F.col("_met")).alias("new_receiver"))
+    )

@@ -176,9 +176,7 @@ def account_rank(silver: DataFrame, damping: float = DAMPING) -> DataFrame:
 
 def fraud_exposure_hops(silver: DataFrame, max_hops: int = 3) -> DataFrame:
     """Customer accounts within ``max_hops`` of an account in a fraud row."""
-    links = silver.filter(F.col("sender_id").startswith("C") & F.col("receiver_id").startswith("C")).select(
-        F.col("sender_id").alias("src"), F.col("receiver_id").alias("dst")
-    )
+    links = customer_links(silver)
     fraud = silver.filter(F.col("isFraud") == 1)
     seeds = (
         fraud.select(F.col("sender_id").alias("id"))
@@ -186,3 +184,71 @@ def fraud_exposure_hops(silver: DataFrame, max_hops: int = 3) -> DataFrame:
         .filter(F.col("id").startswith("C"))
     )
     return hops_from_seeds(seeds, links, max_hops).select(F.col("id").alias("account_id"), F.col("hops").cast("int"))
+
+
+def trace_fraud_funds(silver: DataFrame) -> DataFrame:
+    """``account_id, first_step, cash_out_step``: accounts that may hold money from a fraudulent transfer.
+
+    An account may hold such money from the step at which it receives it: from
+    a fraud, or by a transfer that its sender made strictly after it may have
+    held some itself. Each round passes on only the accounts whose first step
+    has just become earlier, until none does, so there are as many rounds as
+    transfers in the longest chain. Amounts play no part.
+    """
+    transfers = silver.filter(F.col("transaction_type") == "TRANSFER").groupBy(
+        F.col("sender_id").alias("src"), F.col("receiver_id").alias("id"), "step"
+    )
+    transfers = checkpointed(transfers.agg(F.max(F.coalesce(F.col("isFraud") == 1, F.lit(False))).alias("fraud")))
+    passed_on = transfers.select("src", "id", "step")
+    held = checkpointed(transfers.filter("fraud").groupBy("id").agg(F.min("step").alias("first_step")))
+    newest = held
+    while not newest.isEmpty():
+        senders = newest.select(F.col("id").alias("src"), F.col("first_step").alias("_since"))
+        reached = passed_on.join(senders, "src").filter(F.col("step") > F.col("_since"))
+        reached = reached.groupBy("id").agg(F.min("step").alias("first_step"))
+        known = held.withColumnRenamed("first_step", "_known")
+        earlier = F.col("_known").isNull() | (F.col("first_step") < F.col("_known"))
+        newest = checkpointed(reached.join(known, "id", "left").filter(earlier).select("id", "first_step"))
+        held = checkpointed(held.join(newest.select("id"), "id", "left_anti").unionByName(newest))
+    cash_outs = silver.filter(F.col("transaction_type") == "CASH_OUT").select(F.col("sender_id").alias("id"), "step").distinct()
+    later = cash_outs.join(held, "id").filter(F.col("step") > F.col("first_step"))
+    later = later.groupBy("id").agg(F.min("step").alias("cash_out_step"))
+    return held.join(later, "id", "left").select(F.col("id").alias("account_id"), "first_step", "cash_out_step")
+
+
+def near_pairs(marked: DataFrame, edges: DataFrame) -> DataFrame:
+    """``account_a, account_b, hops``: pairs of marked accounts that are one to three undirected links apart.
+
+    Pairs meet in the middle: at a common neighbour, or over a link between a
+    neighbour of one and a neighbour of the other. So only links near marked
+    accounts are followed.
+    """
+    adjacency = checkpointed(_undirected(edges))
+    ends = marked.select("id").distinct()
+    beside = checkpointed(ends.withColumnRenamed("id", "src").join(adjacency, "src").select("src", F.col("dst").alias("id")))
+    neighbours = beside.select("id").distinct()
+    inner = adjacency.join(neighbours.withColumnRenamed("id", "src"), "src", "left_semi")
+    inner = inner.join(neighbours.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    two_away = beside.join(inner.select(F.col("src").alias("id"), "dst"), "id").select("src", F.col("dst").alias("id")).distinct()
+    other = beside.select(F.col("src").alias("account_b"), "id")
+    direct = beside.join(ends, "id", "left_semi").select("src", F.col("id").alias("account_b"), F.lit(1).alias("hops"))
+    found = direct
+    for hops, reached in ((2, beside), (3, two_away)):
+        found = found.unionByName(reached.join(other, "id").select("src", "account_b", F.lit(hops).alias("hops")))
+    pairs = found.filter(F.col("src") < F.col("account_b")).withColumnRenamed("src", "account_a")
+    return pairs.groupBy("account_a", "account_b").agg(F.min("hops").alias("hops"))
+
+
+def customer_links(silver: DataFrame) -> DataFrame:
+    """``src, dst`` for each payment between two customers."""
+    between = silver.filter(F.col("sender_id").startswith("C") & F.col("receiver_id").startswith("C"))
+    return between.select(F.col("sender_id").alias("src"), F.col("receiver_id").alias("dst"))
+
+
+def fraud_senders_graph_overlap(silver: DataFrame, fraud_senders: DataFrame) -> DataFrame:
+    """Pairs of repeat fraud senders within three hops of each other, with the frauds of both."""
+    frauds = checkpointed(fraud_senders.select("sender_id", "frauds"))
+    pairs = near_pairs(frauds.select(F.col("sender_id").alias("id")), customer_links(silver))
+    for side in ("a", "b"):
+        pairs = pairs.join(frauds.toDF(f"account_{side}", f"frauds_{side}"), f"account_{side}")
+    return pairs.select("account_a", "account_b", "hops", "frauds_a", "frauds_b")

@@ -15,6 +15,7 @@ from payguard.operators import files as file_ops
 from payguard.operators import analytics, graph, model, quality, reports, sketches
 from payguard.operators import transactions as txn
 from payguard.plans.layers import Landing, read_table
+from payguard.sources.tables import checkpointed
 
 
 def _landing(spark: SparkSession, data_dir: str) -> Landing:
@@ -253,6 +254,11 @@ def sample_by_type(spark: SparkSession, data_dir: str, fraction: float = 0.01, s
 
 # --- dashboard and ad hoc SQL ------------------------------------------------------------
 
+def payment_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    silver = _silver(spark, data_dir).select("transaction_id", "sender_id", "receiver_id", "step", "amount")
+    return analytics.payment_in_context(checkpointed(silver))
+
+
 LAYER_VIEWS = ("bronze_transactions", "silver_transactions", "gold_fraud_daily_summary")
 DEFAULT_LAYER_SQL = (
     "SELECT g.ingestion_date, g.total_transactions, count(s.transaction_id) AS silver_rows, "
@@ -305,6 +311,15 @@ def fraud_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.fraud_exposure_hops(_silver(spark, data_dir))
 
 
+def trace_fraud_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.trace_fraud_funds(checkpointed(_silver(spark, data_dir)))
+
+
+def fraud_senders_graph_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    silver = checkpointed(_silver(spark, data_dir))
+    return graph.fraud_senders_graph_overlap(silver, analytics.fraud_senders(silver))
+
+
 # --- learned views ------------------------------------------------------------------------
 
 

@@ -77,3 +77,15 @@ def hops(silver: pd.DataFrame, max_hops: int = 3) -> dict[str, int]:
                 dist[y] = dist[x] + 1
                 queue.append(y)
     return dist
+
+
+def fraud_funds(silver: pd.DataFrame) -> dict[str, tuple[int, int | None]]:
+    """First step and cash-out step of accounts that may hold fraud money, by walking the steps in order."""
+    first: dict[str, int] = {}
+    for step, rows in silver[silver.transaction_type == "TRANSFER"].groupby("step"):
+        reached = [r.receiver_id for r in rows.itertuples() if r.isFraud == 1 or first.get(r.sender_id, step) < step]
+        for account in reached:
+            first.setdefault(account, step)
+    outs = silver[silver.transaction_type == "CASH_OUT"]
+    later = {a: [r.step for r in outs[outs.sender_id == a].itertuples() if r.step > s] for a, s in first.items()}
+    return {a: (s, min(later[a], default=None)) for a, s in first.items()}

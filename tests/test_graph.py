@@ -44,3 +44,21 @@ def test_components_of_a_long_shuffled_chain(spark):
     nodes = spark.range(5002)
     got = {r.id: r.component_id for r in graph.connected_components(nodes, edges).collect()}
     assert got == {i: 0 for i in range(5000)} | {5000: 5000, 5001: 5001}
+
+
+def test_fraud_funds_match_a_walk_through_the_steps(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        silver = queries.scored_transactions(spark, folder)
+        found = {r.account_id: (r.first_step, r.cash_out_step) for r in graph.trace_fraud_funds(silver).collect()}
+        assert found and found == graph_oracles.fraud_funds(silver.toPandas())
+
+
+def test_fraud_funds_on_a_long_chain(spark):
+    # Made-up accounts: money goes from C0 on to C25, one step at a time; a detour is too early and a loop comes back.
+    rows = [(f"C{i}", f"C{i + 1}", i + 1, int(i == 0), "TRANSFER") for i in range(25)]
+    rows += [("C5", "C99", 5, 0, "TRANSFER"), ("C9", "C0", 20, None, "TRANSFER"), ("C3", "M1", 3, 0, "CASH_OUT")]
+    rows += [("C3", "M1", 7, 0, "CASH_OUT"), ("C3", "M1", 9, 0, "CASH_OUT")]
+    silver = spark.createDataFrame(rows, "sender_id string, receiver_id string, step int, isFraud int, transaction_type string")
+    found = {r.account_id: (r.first_step, r.cash_out_step) for r in graph.trace_fraud_funds(silver).collect()}
+    assert found == {f"C{i}": (i or 20, 7 if i == 3 else None) for i in range(26)}
+    assert graph.trace_fraud_funds(silver.filter("isFraud = 0")).collect() == []
