@@ -14,8 +14,12 @@ from payguard.functions.keys import transaction_id
 from payguard.functions.rules import Rule, violations
 from payguard.schemas import BRONZE_STORED_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
 
-VIOLATIONS = "violations"
-FAMILIAR = frozenset([*BRONZE_STORED_COLUMNS, *SILVER_COLUMNS, VIOLATIONS, "line_no", ARRIVED := "arrived"])
+#: Names that no delivered column has.
+VIOLATIONS = "payguard_violations"
+ARRIVED = "payguard_arrived"
+HELD = "payguard_held"
+BLOCKED = "payguard_blocked"
+FAMILIAR = frozenset([*BRONZE_STORED_COLUMNS, *SILVER_COLUMNS, VIOLATIONS, "line_no", ARRIVED])
 
 
 def new_columns(frame: DataFrame) -> list[str]:
@@ -67,6 +71,19 @@ def quarantine_rows(validated: DataFrame) -> DataFrame:
     )
 
 
+def with_mended_types(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows as a new batch, with their type trimmed and upper-cased and their key made anew.
+
+    ``BLOCKED`` tells rows that still break a rule or share their key with one
+    that does; ``HELD`` has the row as it was.
+    """
+    kept = [c for c in quarantine.columns if c not in ("type", "transaction_id", "validation_reason")]
+    mended = quarantine.select(F.struct("*").alias(HELD), F.upper(F.trim("type")).alias("type"), *kept)
+    mended = mended.withColumns({"transaction_id": transaction_id(), "line_no": F.lit(0)})
+    rejected = rejected_keys(with_violations(mended)).withColumn(BLOCKED, F.lit(True))
+    return mended.join(rejected, "transaction_id", "left").withColumn(BLOCKED, F.coalesce(BLOCKED, F.lit(False)))
+
+
 def rejected_keys(validated: DataFrame) -> DataFrame:
     """Distinct transaction keys carried by at least one invalid line."""
     return validated.filter(F.size(VIOLATIONS) > 0).select("transaction_id").distinct()
@@ -100,20 +117,23 @@ def surviving_lines(validated: DataFrame) -> DataFrame:
     return per_key.filter(F.col("_broken") == 0).select("transaction_id", "_winner.*")
 
 
-def surviving_lines_by_file(validated: DataFrame) -> DataFrame:
-    """One line per key, as if each file had been refined by itself in the order of arrival.
-
-    Rejection and dedupe look at one file at a time; of the files that keep a
-    key, the one that ``arrived`` last wins, equal times going by path. So the
-    result does not depend on how many files come at once.
-    """
+def surviving_lines_of_files(validated: DataFrame) -> DataFrame:
+    """One line per file and key, as if each file had been refined by itself, with the file's time of arrival."""
     line = F.struct("line_no", "ingestion_date", *RAW_COLUMNS, *new_columns(validated))
     of_file = validated.groupBy("source_file", "transaction_id").agg(
         F.max(line).alias("_line"), F.max(ARRIVED).alias(ARRIVED), F.max(F.size(VIOLATIONS)).alias("_broken")
     )
-    latest = of_file.filter(F.col("_broken") == 0).groupBy("transaction_id")
-    latest = latest.agg(F.max(F.struct(ARRIVED, "source_file", "_line")).alias("_latest"))
-    return latest.select("transaction_id", "_latest.source_file", "_latest._line.*")
+    return of_file.filter(F.col("_broken") == 0).select("source_file", "transaction_id", ARRIVED, "_line.*")
+
+
+def last_to_arrive(of_files: DataFrame) -> DataFrame:
+    """One line per key from :func:`surviving_lines_of_files`: that of the file that arrived last, then by path.
+
+    So the result does not depend on how many files come at once.
+    """
+    line = F.struct(ARRIVED, "source_file", *[c for c in of_files.columns if c not in (ARRIVED, "source_file", "transaction_id")])
+    latest = of_files.groupBy("transaction_id").agg(F.max(line).alias("_latest"))
+    return latest.select("transaction_id", "_latest.*").drop(ARRIVED)
 
 
 def scored_transactions(survivors: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from payguard.schemas import (
     RAW_COLUMNS,
     SILVER_STORED_COLUMNS,
 )
-from payguard.sources import tables
+from payguard.sources import keydates, tables
 from payguard.sources.tables import Warehouse
 
 PIPELINE_NAME = "payment_fraud_daily"
@@ -129,12 +129,12 @@ def _load(spark: SparkSession, landing, wh: Warehouse, ctx: RunContext, pending:
     stats = {r.status: r for r in stats.collect()}
 
     if file_ops.SUCCESS in stats:
-        _upsert_tracker(spark, wh, loaded.withColumn("status", F.lit(file_ops.STARTED)), pending, ctx)
+        update_tracker(spark, wh, loaded.withColumn("status", F.lit(file_ops.STARTED)), pending, ctx)
         rows = bronze_rows(landing.lines_for(loaded), loaded, ctx.run_ts)
         sources = loaded.select(F.col("file_path").alias("source_file"))
         tables.replace_rows_of_sources(spark, rows, wh.path(tables.BRONZE), sources)
-    _upsert_tracker(spark, wh, outcomes, pending, ctx)
-    tables.append(_file_audit(outcomes, ctx), wh.path(tables.AUDIT))
+    update_tracker(spark, wh, outcomes, pending, ctx)
+    tables.append(file_audit(outcomes, ctx), wh.path(tables.AUDIT))
     files = {status: r.files for status, r in stats.items()}
     return {
         "run_id": ctx.run_id,
@@ -144,7 +144,7 @@ def _load(spark: SparkSession, landing, wh: Warehouse, ctx: RunContext, pending:
     }
 
 
-def _file_audit(outcomes: DataFrame, ctx: RunContext) -> DataFrame:
+def file_audit(outcomes: DataFrame, ctx: RunContext) -> DataFrame:
     """One audit row for each file."""
     records = F.when(F.col("status") == file_ops.SUCCESS, F.col("row_count")).otherwise(0)
     values = [F.lit(PIPELINE_NAME), F.lit("bronze"), F.lit(ctx.run_id), F.col("status"), records]
@@ -170,7 +170,8 @@ def unreadable_files(landing, files: DataFrame) -> dict[str, str]:
     return search(paths)
 
 
-def _upsert_tracker(spark: SparkSession, wh: Warehouse, outcomes: DataFrame, pending: DataFrame, ctx: RunContext) -> None:
+def update_tracker(spark: SparkSession, wh: Warehouse, outcomes: DataFrame, pending: DataFrame, ctx: RunContext) -> None:
+    """Note the outcome of loading files, in place of what the tracker said of them."""
     tracker = tables.read_table(spark, wh.path(tables.TRACKER))
     updates = file_ops.tracker_updates(outcomes, pending, ctx.run_id, ctx.run_ts)
     merged = tables.checkpointed(file_ops.merge_tracker(tracker, updates))
@@ -188,28 +189,35 @@ def bronze_increment(bronze: DataFrame, mark, inclusive: bool = False) -> DataFr
     return bronze.filter(stamp >= F.lit(mark) if inclusive else stamp > F.lit(mark))
 
 
-def upsert_silver(spark: SparkSession, wh: Warehouse, scored: DataFrame, run_ts) -> list:
+def upsert_silver(spark: SparkSession, wh: Warehouse, scored: DataFrame, run_ts, decided: DataFrame | None = None) -> list:
     """Upsert scored rows on transaction_id; returns the touched dates.
 
     Touched dates are the batch's dates plus the dates its keys held before
-    (a redelivered key moves to its new date). Only those partitions are
+    (a redelivered key moves to its new date), which the index of keys and
+    dates tells without reading silver. Only those partitions are read and
     rewritten. The dates keys move away from are logged for gold before that:
     once silver is rewritten, a repeat could no longer find them.
+
+    ``decided`` gives all keys the batch decides on, where some of them are to
+    have no row any more; without it they are those of the rows.
     """
     path = wh.path(tables.SILVER)
     batch = scored.withColumn("silver_processing_timestamp", F.lit(run_ts).cast("timestamp")).select(
         *SILVER_STORED_COLUMNS, *txn.new_columns(scored)
     )
     batch = tables.checkpointed(batch)
+    keys = (batch if decided is None else decided).select("transaction_id")
     target = tables.read_table(spark, path)
     new_dates = [r[0] for r in batch.select("ingestion_date").distinct().collect()]
+    if target is not None and not keydates.exists(spark, wh):
+        keydates.record(spark, wh, target)
+    former = keydates.dates_of(spark, wh, keys) if target is not None else []
+    keydates.record(spark, wh, batch)
     if target is None:
         tables.append(batch, path, "ingestion_date")
         return sorted(new_dates)
-    keys = batch.select("transaction_id")
-    moved_from = [
-        r[0] for r in target.join(keys, "transaction_id", "left_semi").select("ingestion_date").distinct().collect()
-    ]
+    held = target.filter(F.col("ingestion_date").isin(former)).join(keys, "transaction_id", "left_semi")
+    moved_from = [r[0] for r in held.select("ingestion_date").distinct().collect()]
     touched = sorted(set(new_dates) | set(moved_from))
     kept = target.filter(F.col("ingestion_date").isin(touched)).join(keys, "transaction_id", "left_anti")
     contents = kept.unionByName(batch, allowMissingColumns=True)

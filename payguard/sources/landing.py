@@ -15,10 +15,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from payguard.schemas import LINE_SCHEMA, LISTING_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 
+#: The column that keeps the text of a line which does not fit the schema.
+CORRUPT_RECORD = "_corrupt_record"
+
+
 def read_listing(spark: SparkSession, path: str) -> DataFrame:
     """A stored landing listing (Parquet)."""
     return spark.read.parquet(path).select(*LISTING_SCHEMA.fieldNames())
@@ -86,3 +91,34 @@ def read_csv_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         (F.col("_base") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
         *RAW_COLUMNS,
     )
+
+
+def read_delivered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``source_file, _corrupt_record`` and the raw fields of every line of headed CSV files.
+
+    A line that has more or fewer fields than the schema, or a field that does
+    not fit its type, is kept word for word in ``_corrupt_record``; the fields
+    that do fit keep their values beside it. Other lines have NULL there. Text
+    may be quoted, with quotes inside it doubled, so an empty text differs from
+    a missing one.
+    """
+    schema = StructType([*RAW_SCHEMA.fields, StructField(CORRUPT_RECORD, StringType())])
+    lines = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+        .option("columnPruning", False)
+        .option("escape", '"')
+        .option("nullValue", "\u0000")
+        .csv(paths)
+    )
+    # Spark checks only fields that a query needs. A hash of all, always true here, makes every query need them.
+    all_read = F.hash(*RAW_COLUMNS) >= -(1 << 31)
+    text = F.when(all_read, F.col(CORRUPT_RECORD)).alias(CORRUPT_RECORD)
+    return lines.select(F.col("_metadata.file_path").alias("source_file"), text, *RAW_COLUMNS)
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """Of :func:`read_delivered_lines` those that do not fit the schema."""
+    return lines.filter(F.col(CORRUPT_RECORD).isNotNull())

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from payguard.schemas import MARK_SCHEMA
 
@@ -31,7 +30,7 @@ METRICS = "dq_metrics"
 AUDIT = "audit_log"
 
 #: The partition column of tables that are replaced as a whole.
-WHOLE = "whole"
+WHOLE = "payguard_whole"
 EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC)
 
 
@@ -45,7 +44,8 @@ class Warehouse:
         return self.root.rstrip("/") + "/" + name
 
 
-def _fs_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system it lies in."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -53,7 +53,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when the folder exists and holds at least one data file."""
-    fs, jpath = _fs_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     if not fs.exists(jpath):
         return False
     files = fs.listFiles(jpath, True)
@@ -122,22 +122,18 @@ def replace_partitions(
     present = {r[0] for r in written.select(partition_by).distinct().collect()}
     emptied = [value for value in touched if value not in present]
     if emptied:
-        empty_partitions(spark, path, partition_by, emptied, contents.schema)
+        empty_partitions(spark, path, partition_by, emptied)
 
 
-def empty_partitions(spark: SparkSession, path: str, partition_by: str, values: list, schema: StructType) -> None:
+def empty_partitions(spark: SparkSession, path: str, partition_by: str, values: list) -> None:
     """Remove all rows of the given partitions through Spark's INSERT OVERWRITE."""
     name = f"payguard_target_{uuid.uuid4().hex}"
     view = f"payguard_no_rows_{uuid.uuid4().hex}"
-    data_fields = StructType([f for f in schema.fields if f.name != partition_by])
-    spark.createDataFrame([], data_fields).createOrReplaceTempView(view)
-    columns = ", ".join(f"`{f.name}`" for f in data_fields.fields)
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     try:
+        spark.createDataFrame([], spark.table(name).drop(partition_by).schema).createOrReplaceTempView(view)
         for value in values:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_by}` = '{value}') SELECT {columns} FROM {view}"
-            )
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_by}` = '{value}') SELECT * FROM {view}")
     finally:
         # The table is external: dropping it forgets the name, not the data.
         spark.sql(f"DROP TABLE IF EXISTS {name}")
