@@ -130,6 +130,18 @@ def test_new_columns_reach_silver_and_quarantine(spark, scratch):
     assert [r.channel for r in tables.read_table(spark, wh.path(tables.QUARANTINE)).collect()] == ["app"]
 
 
+def test_a_new_column_may_have_any_name(spark, scratch):
+    wh = Warehouse(scratch)
+    stamp = F.current_timestamp()
+    newer = landing(spark, ["20240304"]).accepted_batch()
+    newer = newer.withColumns({"ingestion_timestamp": stamp, "processing_timestamp": stamp})
+    names = ["whole", "arrived", "violations", "batch", "file_path"]
+    tables.append(newer.withColumns({n: F.lit(n) for n in names}), wh.path(tables.BRONZE), "ingestion_date")
+    jobs.refine_silver(spark, wh)
+    for layer in (tables.SILVER, tables.QUARANTINE):
+        assert {tuple(r) for r in tables.read_table(spark, wh.path(layer)).select(*names).collect()} == {tuple(names)}
+
+
 def test_every_line_is_accounted_for_once(spark):
     from payguard.operators.analytics import line_accounting
 
