@@ -26,6 +26,8 @@ from payguard.sources.tables import checkpointed
 
 #: About how many bytes an encoded word takes besides its letters.
 WORD_SIZE = 250
+#: The tokenizer's own result takes far more memory than the ids, so few words are encoded together.
+WORDS_AT_ONCE = 4096
 #: Words that are not cut at punctuation: they may name a special token, or lower-case to a letter and a mark.
 WHOLE_WORDS = "<\\||İ"
 PIECE_FIELDS = "start long, length long, ids_crc32 long, doc_tokens long"
@@ -56,10 +58,12 @@ class WordTokenizer:
             self.forget()
         if new := [p for p in parts if p not in self._known]:
             self._size += sum(map(len, new)) + WORD_SIZE * len(new)
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
-            self._ids.append(np.fromiter((i for own in ids for i in own), np.uint32))
-            self._bounds.append(self._bounds[-1][-1] + np.cumsum([len(own) for own in ids]))
+            for start in range(0, len(new), WORDS_AT_ONCE):
+                found = self._tokenizer.encode_batch_fast(new[start : start + WORDS_AT_ONCE], add_special_tokens=False)
+                ids = [np.array(e.ids, np.uint32) for e in found]
+                self._ids.append(np.concatenate(ids))
+                self._bounds.append(self._bounds[-1][-1] + np.cumsum([len(own) for own in ids]))
             self._ids, self._bounds = [np.concatenate(self._ids)], [np.concatenate(self._bounds)]
         return self._ids[0], self._bounds[0], np.array([self._known[p] for p in parts], np.int64)
 
@@ -137,6 +141,7 @@ def pack_documents(
                 columns, names = [*columns, pa.array(parts, pa.binary())], [*names, "ids"]
             yield pa.RecordBatch.from_arrays(columns, names)
         encode.forget()
+        pa.default_memory_pool().release_unused()
 
     schema = f"doc_id {id_type}, {PIECE_FIELDS}, fill long, place long, worker long" + ", ids binary" * keep_ids
     placed = _in_sequences(checkpointed(source.mapInArrow(cut, schema)), capacity)
