@@ -83,7 +83,7 @@ def repeating_parts(codes: np.ndarray, bounds: np.ndarray, size: int = 6) -> np.
     hashes = np.zeros(max(len(codes) - size + 1, 0), np.uint64)
     for i in range(size):
         hashes = (hashes ^ (hashes >> np.uint64(29))) * MIX + spread[i : i + len(hashes)]
-    covered = len(codes) + 1
+    covered = np.inf
     while len(parts := parts[parts[:, 1] - parts[:, 0] >= 2 * size]):
         lengths = parts[:, 1] - parts[:, 0] - size + 1
         if lengths.sum() > 0.9 * covered:
