@@ -8,6 +8,7 @@ capacity, which fill their sequences without a gap; only a document's last,
 short piece can leave padding.
 """
 
+import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -41,7 +42,7 @@ class WordTokenizer:
     remembered until they take about ``remembered`` bytes.
     """
 
-    def __init__(self, file: str, remembered: int = 48 << 20):
+    def __init__(self, file: str, remembered: int = 32 << 20):
         self._tokenizer = Tokenizer.from_file(file)
         self._remembered = remembered
         self.forget()
@@ -157,6 +158,7 @@ _TOKENIZERS: dict[str, WordTokenizer] = {}
 def _tokenizer(file: str) -> WordTokenizer:
     """The tokenizer of this Python worker, read once for all its tasks."""
     if file not in _TOKENIZERS:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks run side by side already, and threads take memory
         _TOKENIZERS[file] = WordTokenizer(file)
     return _TOKENIZERS[file]
 
