@@ -52,13 +52,13 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 class Blocks:
-    """Blocks of the strings of ``length`` bytes in some data: anchor hash, content hash, first start, count."""
+    """Blocks of the strings of ``length`` symbols in some data: anchor hash, content hash, first start, count."""
 
-    def __init__(self, data: np.ndarray, ends: np.ndarray, length: int, seed: int):
-        """``ends`` gives for each byte where its text ends."""
-        size, window = len(data), length - seed + 1
+    def __init__(self, codes: np.ndarray, ends: np.ndarray, length: int, seed: int):
+        """``codes`` are random numbers for the symbols; ``ends`` gives for each symbol where its text ends."""
+        size, window = len(codes), length - seed + 1
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(BYTE_CODES[data] * _powers(STEP, size), out=sums[1:])
+        np.cumsum(codes * _powers(STEP, size), out=sums[1:])
         back = _powers(UNSTEP, size)
         seeds = _mixed((sums[seed:] - sums[:-seed]) * back[: size - seed + 1])
         low = np.uint64((1 << max(size.bit_length(), 1)) - 1)
@@ -81,9 +81,14 @@ class Blocks:
         self.start, self.count, self.offset = first, count, anchor - first
 
 
-def _text_blocks(texts: pa.Array, length: int, seed: int, step: int = 2 << 20) -> pd.DataFrame:
-    """Blocks of all texts, with the row of their text and starts counted within it."""
+def _text_blocks(texts: pa.Array, length: int, seed: int, unit: int = 1, step: int = 2 << 20) -> pd.DataFrame:
+    """Blocks of all texts, with the row of their text and starts counted within it, all in bytes.
+
+    With a ``unit`` of eight bytes, which are then a word's hash, strings start at whole words only.
+    """
     data, bounds = string_bytes(strings(texts))
+    if unit > 1:
+        data, bounds, length, seed = np.frombuffer(data.tobytes(), np.uint64), bounds // unit, length // unit, seed // unit
     found = []
     start = 0
     while start < len(data):
@@ -91,16 +96,17 @@ def _text_blocks(texts: pa.Array, length: int, seed: int, step: int = 2 << 20) -
         part = data[start : min(stop + length - 1, len(data))]
         rows = np.searchsorted(bounds, np.arange(start, start + len(part)), "right") - 1
         if len(part) >= length:
-            b = Blocks(part, bounds[rows + 1] - start, length, seed)
+            b = Blocks(BYTE_CODES[part] if unit == 1 else part, bounds[rows + 1] - start, length, seed)
             row = rows[b.start]
-            columns = {"row": row, "anchor": b.anchor, "content": b.content, "start": b.start + start - bounds[row]}
-            found.append(pd.DataFrame(columns | {"count": b.count, "offset": b.offset}))
+            first = (b.start + start - bounds[row]) * unit
+            columns = {"row": row, "anchor": b.anchor, "content": b.content, "start": first}
+            found.append(pd.DataFrame(columns | {"count": (b.count - 1) * unit + 1, "offset": b.offset * unit}))
         start = stop
     names = ["row", "anchor", "content", "start", "count", "offset"]
     return pd.concat(found) if found else pd.DataFrame({n: np.zeros(0, np.int64) for n in names})
 
 
-def _blocks(texts: DataFrame, length: int, seed: int) -> DataFrame:
+def _blocks(texts: DataFrame, length: int, seed: int, unit: int) -> DataFrame:
     """Blocks of all texts, after each batch has settled the equal ones within it.
 
     Rows meet on ``key``. That is the anchor for at most one block a batch;
@@ -112,7 +118,7 @@ def _blocks(texts: DataFrame, length: int, seed: int) -> DataFrame:
 
     def found(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(rows):
-            blocks = _text_blocks(batch.column("text"), length, seed)
+            blocks = _text_blocks(batch.column("text"), length, seed, unit)
             if blocks.empty:
                 continue
             blocks = blocks.iloc[np.lexsort((blocks["content"], blocks["anchor"]))]
@@ -133,9 +139,9 @@ def _blocks(texts: DataFrame, length: int, seed: int) -> DataFrame:
     return texts.mapInArrow(found, ", ".join(f"{n} {t}" for n, t in zip(names, types)))
 
 
-def repeated_spans(texts: DataFrame, length: int = 400, seed: int = 240, bucket: int = 4096) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = 400, seed: int = 240, bucket: int = 4096, unit: int = 1) -> DataFrame:
     """``id, start, end``: byte ranges that cover all repeated strings of ``id, text``; they may overlap."""
-    met = _blocks(texts, length, seed).repartition("key")
+    met = _blocks(texts, length, seed, unit).repartition("key")
     equals = Window.partitionBy("key", "content")
     whole = F.col("repeated") | (F.count(F.lit(1)).over(equals) > 1)
     met = met.withColumn("whole", whole).withColumn("copy", F.row_number().over(equals.orderBy("start")))
@@ -164,7 +170,7 @@ def repeated_word_spans(texts: DataFrame, words: int) -> DataFrame:
 
     coded = texts.mapInArrow(hashed, f"id {id_type}, text binary")
     length = words * WORD_BYTES
-    spans = repeated_spans(coded, length, max(words * 3 // 5, 1) * WORD_BYTES)
+    spans = repeated_spans(coded, length, max(words * 3 // 5, 1) * WORD_BYTES, unit=WORD_BYTES)
     first = F.ceil(F.col("start") / WORD_BYTES)  # only strings that start with a word count
     last = F.floor((F.col("end") - length) / WORD_BYTES)
     return spans.select("id", first.alias("start"), (last + words).alias("end")).filter(F.col("end") - F.col("start") >= words)
