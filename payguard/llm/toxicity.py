@@ -22,7 +22,7 @@ from payguard.llm.words import Words, pieces, split_words, string_bytes
 
 GRAM_SIZES = (3, 4, 5)
 #: Texts scored at once; their n-grams take many times this memory.
-SCORED_BYTES = 8 << 20
+SCORED_BYTES = 2 << 20
 
 
 def word_grams(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
