@@ -81,7 +81,7 @@ class Blocks:
         self.start, self.count, self.offset = first, count, anchor - first
 
 
-def _text_blocks(texts: pa.Array, length: int, seed: int, unit: int = 1, step: int = 2 << 20) -> pd.DataFrame:
+def _text_blocks(texts: pa.Array, length: int, seed: int, unit: int = 1, step: int = 1 << 20) -> pd.DataFrame:
     """Blocks of all texts, with the row of their text and starts counted within it, all in bytes.
 
     With a ``unit`` of eight bytes, which are then a word's hash, strings start at whole words only.
