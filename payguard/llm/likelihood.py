@@ -29,6 +29,8 @@ CLASSES = 4096
 PSEUDO_COUNT = 0.5
 #: How symbols are stored; shares of at least a ten-thousandth and the classes leave far fewer than it can tell apart.
 SYMBOL = np.dtype("<u2")
+#: Texts encoded at once; their numbers take many times this memory.
+ENCODED_BYTES = 8 << 20
 
 
 def spelling_classes(vocabulary: pa.Array) -> np.ndarray:
@@ -167,6 +169,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
             counts = np.bincount(words.codes, minlength=len(words.vocabulary))
             columns = [words.vocabulary, pa.array(spelling_classes(words.vocabulary)), pa.array(counts)]
             yield pa.RecordBatch.from_arrays(columns, ["word", "class", "count"]).filter(pa.array(counts > 0))
+        pa.default_memory_pool().release_unused()
 
     counted_batches = texts.select("text").mapInArrow(counted, "word string, class long, count long")
     return counted_batches.groupBy("word", "class").agg(F.sum("count").alias("count"))
@@ -178,7 +181,7 @@ def store_symbols(texts: DataFrame, frequent: Frequent, folder: str, parts: int)
 
     def encoded(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begun = TaskContext.get().partitionId()
-        for batch in pieces(rows):
+        for batch in pieces(rows, limit=ENCODED_BYTES):
             symbols, offsets = shared.value.encode(split_words(batch.column("text")))
             buffers = [None, pa.py_buffer(offsets * SYMBOL.itemsize), pa.py_buffer(symbols.astype(SYMBOL))]
             symbols = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, buffers).cast(pa.binary())
@@ -310,7 +313,7 @@ def score(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id",
     def scored(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: LanguageModel = shared.value
         next_key = TaskContext.get().partitionId() << 40
-        for batch in pieces(rows):
+        for batch in pieces(rows, limit=ENCODED_BYTES):
             words = split_words(batch.column("text"))
             keys = next_key + np.arange(batch.num_rows)
             next_key += batch.num_rows
