@@ -111,6 +111,8 @@ def replace_partitions(
     ``contents`` may read from the table itself: Spark reads the old files
     before it commits the new ones.
     """
+    # Asked before the write, which leaves partitions without new rows as they were.
+    present = {r[0] for r in contents.select(partition_by).distinct().collect()}
     (
         contents.hint("rebalance", partition_by)
         .write.mode("overwrite")
@@ -118,8 +120,6 @@ def replace_partitions(
         .partitionBy(partition_by)
         .parquet(path)
     )
-    written = spark.read.parquet(path).filter(F.col(partition_by).isin(touched))
-    present = {r[0] for r in written.select(partition_by).distinct().collect()}
     emptied = [value for value in touched if value not in present]
     if emptied:
         empty_partitions(spark, path, partition_by, emptied)
