@@ -10,6 +10,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payguard.functions.features import HIGH_VALUE_THRESHOLD, RISKY_TYPES
 from payguard.operators import files as file_ops
 from payguard.operators import transactions as txn
 from payguard.operators.transactions import VIOLATIONS
@@ -323,3 +324,27 @@ def payment_in_context(silver: DataFrame, day_steps: int = 24) -> DataFrame:
         .join(met, ["sender_id", "receiver_id"])
         .select("transaction_id", *earlier.columns[2:], (F.col("step") == F.col("_met")).alias("new_receiver"))
     )
+
+
+def split_payments(silver: DataFrame, limit: float = HIGH_VALUE_THRESHOLD, day_steps: int = 24) -> DataFrame:
+    """Senders whose transfers and cash-outs within a day pass the limit together, though none does alone.
+
+    One row a sender: the window of ``day_steps`` steps with the greatest
+    total, the earliest among equals. Windows run over one row a sender and
+    step; only the chosen ones are joined with their payments again, to count
+    receivers. Amounts are added in whole cents, so no order of rows matters.
+    """
+    amount = F.col("amount")
+    split = F.col("transaction_type").isin(*RISKY_TYPES) & (amount <= limit) & ~F.isnan(amount)
+    small = silver.filter(split).select("sender_id", "receiver_id", "step", F.round(amount * 100).cast("long").alias("cents"))
+    steps = small.groupBy("sender_id", "step").agg(F.count(F.lit(1)).alias("payments"), F.sum("cents").alias("cents"))
+    day = Window.partitionBy("sender_id").orderBy("step").rangeBetween(1 - day_steps, 0)
+    total, payments = F.sum("cents").over(day).alias("total"), F.sum("payments").over(day).alias("payments")
+    windows = steps.select("sender_id", total, (-F.col("step")).alias("before"), payments).filter(F.col("total") > limit * 100)
+    most = windows.groupBy("sender_id").agg(F.max(F.struct("total", "before", "payments")).alias("most"))
+    chosen = most.select("sender_id", (-F.col("most.before")).alias("end_step"), "most.payments", "most.total")
+    inside = F.col("step").between(F.col("end_step") - day_steps + 1, F.col("end_step"))
+    met = small.join(chosen, "sender_id").filter(inside).groupBy(*chosen.columns)
+    return met.agg(F.countDistinct("receiver_id").alias("receivers")).select(
+        "sender_id", "end_step", "payments", "receivers", (F.col("total") / 100).alias("total")
+    )

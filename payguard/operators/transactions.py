@@ -98,7 +98,7 @@ def valid_lines(validated: DataFrame) -> DataFrame:
     return validated.join(rejected_keys(validated), "transaction_id", "left_anti")
 
 
-def surviving_lines(validated: DataFrame) -> DataFrame:
+def surviving_lines(validated: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """One line per key among valid lines: the latest delivery wins.
 
     Latest means the greatest ingestion_date, then the greatest source_file,
@@ -108,13 +108,17 @@ def surviving_lines(validated: DataFrame) -> DataFrame:
     dropped whole). The aggregation is partial on the map side, so a key
     repeated across a third of all rows still shuffles one row per task, and
     the batch is scanned once.
+
+    Lines that differ in a column of ``apart`` belong to different batches,
+    each of which is decided by itself.
     """
-    winner = F.struct("ingestion_date", "source_file", "line_no", *RAW_COLUMNS, *new_columns(validated))
-    per_key = validated.groupBy("transaction_id").agg(
+    others = [c for c in new_columns(validated) if c not in apart]
+    winner = F.struct("ingestion_date", "source_file", "line_no", *RAW_COLUMNS, *others)
+    per_key = validated.groupBy("transaction_id", *apart).agg(
         F.max(winner).alias("_winner"),
         F.max(F.size(VIOLATIONS)).alias("_broken"),
     )
-    return per_key.filter(F.col("_broken") == 0).select("transaction_id", "_winner.*")
+    return per_key.filter(F.col("_broken") == 0).select("transaction_id", *apart, "_winner.*")
 
 
 def surviving_lines_of_files(validated: DataFrame) -> DataFrame:

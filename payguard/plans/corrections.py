@@ -3,9 +3,10 @@
 * :func:`restate_changed_files` - files that were loaded have since been
   rewritten in place;
 * :func:`release_quarantine` - quarantined payments that only a misspelt type
-  held back.
+  held back;
+* :func:`restore_silver` - silver has to stand again as it did on an earlier day.
 
-Both can be repeated after a stop at any point, and a second run changes nothing.
+All can be repeated after a stop at any point, and a second run changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from payguard.operators import files as file_ops
 from payguard.operators import transactions as txn
 from payguard.plans import jobs
 from payguard.plans.jobs import RunContext
-from payguard.schemas import BRONZE_STORED_COLUMNS
+from payguard.schemas import BRONZE_STORED_COLUMNS, SILVER_COLUMNS
 from payguard.sources import tables
 from payguard.sources.tables import Warehouse
 
@@ -122,3 +123,21 @@ def release_quarantine(spark: SparkSession, wh: Warehouse, ctx: RunContext | Non
     left = mended.filter(F.col(txn.BLOCKED) & F.col("ingestion_date").isin(dates)).select(f"{txn.HELD}.*")
     tables.replace_partitions(spark, left, path, "ingestion_date", dates)
     return {"run_id": ctx.run_id, "released": rows.count()}
+
+
+def restore_silver(spark: SparkSession, wh: Warehouse, earlier: DataFrame, ctx: RunContext | None = None) -> dict:
+    """Make silver hold exactly the rows of ``earlier``, such as those of a day in its history, and gold follow.
+
+    Only rows that differ are written. Gold is refreshed even if none does, as
+    a stopped attempt may have left it behind.
+    """
+    ctx = ctx or RunContext()
+    silver = tables.read_table(spark, wh.path(tables.SILVER)).select(*SILVER_COLUMNS)
+    earlier = tables.checkpointed(earlier.select(*SILVER_COLUMNS))
+    changed = tables.checkpointed(earlier.subtract(silver))
+    gone = silver.select("transaction_id").join(earlier, "transaction_id", "left_anti")
+    keys = tables.checkpointed(changed.select("transaction_id").unionByName(gone))
+    decided = keys.count()
+    touched = jobs.upsert_silver(spark, wh, changed, ctx.run_ts, keys) if decided else []
+    jobs.refresh_gold(spark, wh, ctx)
+    return {"run_id": ctx.run_id, "restored_keys": decided, "touched_dates": touched}

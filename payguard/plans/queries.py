@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payguard.operators import files as file_ops
-from payguard.operators import analytics, graph, model, quality, reports, sketches
+from payguard.operators import analytics, graph, history, model, quality, reports, sketches
 from payguard.operators import transactions as txn
 from payguard.plans.layers import Landing, read_table
 from payguard.sources.tables import checkpointed
@@ -233,6 +233,30 @@ def new_senders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.new_senders_per_day(_silver(spark, data_dir))
 
 
+def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders who move large sums within a day in payments that each stay within the high-value limit."""
+    return analytics.split_payments(_silver(spark, data_dir))
+
+
+# --- versions --------------------------------------------------------------------------
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = _landing(spark, data_dir)
+    return history.silver_history(history.with_delivery_day(landing.validated_batch(), landing.listing))
+
+
+def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each payment over the daily runs, and the days on which it held."""
+    columns = ["transaction_id", history.VALID_FROM, history.VALID_TO, "source_file", "ingestion_date"]
+    return _history(spark, data_dir).select(*columns, "amount", "isFraud", "risk_score")
+
+
+def gold_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each run revised the daily figures published before it."""
+    return history.gold_revisions(_history(spark, data_dir))
+
+
 # --- sketches and samples ---------------------------------------------------------------
 
 

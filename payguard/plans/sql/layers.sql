@@ -101,4 +101,18 @@ gold AS (
            100 * CAST(sum(isFraud) AS DOUBLE) / count(*) AS fraud_ratio_percent,
            strftime(ingestion_date, '%Y_%m') AS year_month
     FROM silver GROUP BY ingestion_date
+),
+deliveries AS (
+    SELECT k.*, CAST(epoch_ms(f.modification_time) AS DATE) AS valid_from
+    FROM keyed k JOIN landing_files f USING (file_path)
+),
+versions AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY transaction_id ORDER BY valid_from) AS valid_to
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY valid_from, transaction_id
+                                     ORDER BY ingestion_date DESC, file_path DESC, line_no DESC) AS rn
+        FROM deliveries
+        WHERE (valid_from, transaction_id) NOT IN (
+            SELECT (d.valid_from, d.transaction_id) FROM deliveries d JOIN invalid_lines i USING (file_path, line_no)))
+    WHERE rn = 1
 )
