@@ -42,14 +42,14 @@ def restate_changed_files(spark: SparkSession, landing, wh: Warehouse, ctx: RunC
     tracker, bronze = (tables.read_table(spark, wh.path(n)) for n in (tables.TRACKER, tables.BRONZE))
     if tracker is None or bronze is None:
         return {"run_id": ctx.run_id, "restated_files": 0}
-    changed = tables.checkpointed(changed_files(tracker, landing.listing))
+    changed = tables.stored(changed_files(tracker, landing.listing))
     dates = sorted({r.ingestion_date for r in changed.select("ingestion_date").distinct().collect()})
     if not dates:
         return {"run_id": ctx.run_id, "restated_files": 0}
     sources = changed.select(F.col("file_path").alias("source_file"), "mod_time")
     old = bronze.filter(F.col("ingestion_date").isin(dates)).join(sources, "source_file")
 
-    new = tables.checkpointed(_in_place_of(old, jobs.bronze_rows(landing.lines_for(changed), changed, ctx.run_ts)))
+    new = tables.stored(_in_place_of(old, jobs.bronze_rows(landing.lines_for(changed), changed, ctx.run_ts)))
     keys = _noted_keys(spark, wh, sources, old, new)
     validated = txn.with_violations(new)
     _replace_sources(spark, wh.path(tables.BRONZE), new, sources, dates)
@@ -61,7 +61,7 @@ def restate_changed_files(spark: SparkSession, landing, wh: Warehouse, ctx: RunC
     jobs.refresh_gold(spark, wh, ctx)
 
     counted = new.select(F.col("source_file").alias("file_path"))
-    outcomes = tables.checkpointed(file_ops.file_outcomes(changed.select("file_path", "file_name"), counted))
+    outcomes = tables.stored(file_ops.file_outcomes(changed.select("file_path", "file_name"), counted))
     jobs.update_tracker(spark, wh, outcomes, changed, ctx)
     tables.append(jobs.file_audit(outcomes, ctx), wh.path(tables.AUDIT))
     return {"run_id": ctx.run_id, "restated_files": outcomes.count(), "touched_dates": touched}
@@ -85,9 +85,9 @@ def _noted_keys(spark: SparkSession, wh: Warehouse, sources: DataFrame, old: Dat
     earlier = tables.read_table(spark, path)
     if earlier is not None:
         named = named.unionByName(earlier.join(sources, ["source_file", "mod_time"], "left_semi").select(*fields))
-    named = tables.checkpointed(named.distinct())
+    named = tables.stored(named.distinct())
     tables.overwrite(named, path)
-    return tables.checkpointed(named.select("transaction_id").distinct())
+    return tables.stored(named.select("transaction_id").distinct())
 
 
 def _replace_sources(spark: SparkSession, path: str, rows: DataFrame, sources: DataFrame, dates: list) -> None:
@@ -112,13 +112,13 @@ def release_quarantine(spark: SparkSession, wh: Warehouse, ctx: RunContext | Non
     quarantine = tables.read_table(spark, path)
     if quarantine is None:
         return {"run_id": ctx.run_id, "released": 0}
-    mended = tables.checkpointed(txn.with_mended_types(quarantine))
+    mended = tables.stored(txn.with_mended_types(quarantine))
     released = mended.filter(~F.col(txn.BLOCKED))
     dates = [r[0] for r in released.select("ingestion_date").distinct().collect()]
     if not dates:
         return {"run_id": ctx.run_id, "released": 0}
     rows = txn.scored_transactions(txn.surviving_lines(txn.with_violations(released.drop(txn.BLOCKED, txn.HELD))))
-    rows = tables.checkpointed(rows)
+    rows = tables.stored(rows)
     jobs.upsert_silver(spark, wh, rows, ctx.run_ts)
     left = mended.filter(F.col(txn.BLOCKED) & F.col("ingestion_date").isin(dates)).select(f"{txn.HELD}.*")
     tables.replace_partitions(spark, left, path, "ingestion_date", dates)
@@ -133,10 +133,10 @@ def restore_silver(spark: SparkSession, wh: Warehouse, earlier: DataFrame, ctx:
     """
     ctx = ctx or RunContext()
     silver = tables.read_table(spark, wh.path(tables.SILVER)).select(*SILVER_COLUMNS)
-    earlier = tables.checkpointed(earlier.select(*SILVER_COLUMNS))
-    changed = tables.checkpointed(earlier.subtract(silver))
+    earlier = tables.stored(earlier.select(*SILVER_COLUMNS))
+    changed = tables.stored(earlier.subtract(silver))
     gone = silver.select("transaction_id").join(earlier, "transaction_id", "left_anti")
-    keys = tables.checkpointed(changed.select("transaction_id").unionByName(gone))
+    keys = tables.stored(changed.select("transaction_id").unionByName(gone))
     decided = keys.count()
     touched = jobs.upsert_silver(spark, wh, changed, ctx.run_ts, keys) if decided else []
     jobs.refresh_gold(spark, wh, ctx)

@@ -15,7 +15,7 @@ from payguard.operators import files as file_ops
 from payguard.operators import analytics, graph, history, model, quality, reports, sketches
 from payguard.operators import transactions as txn
 from payguard.plans.layers import Landing, read_table
-from payguard.sources.tables import checkpointed
+from payguard.sources.tables import stored
 
 
 def _landing(spark: SparkSession, data_dir: str) -> Landing:
@@ -280,7 +280,7 @@ def sample_by_type(spark: SparkSession, data_dir: str, fraction: float = 0.01, s
 
 def payment_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = _silver(spark, data_dir).select("transaction_id", "sender_id", "receiver_id", "step", "amount")
-    return analytics.payment_in_context(checkpointed(silver))
+    return analytics.payment_in_context(stored(silver))
 
 
 LAYER_VIEWS = ("bronze_transactions", "silver_transactions", "gold_fraud_daily_summary")
@@ -336,11 +336,11 @@ def fraud_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_fraud_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.trace_fraud_funds(checkpointed(_silver(spark, data_dir)))
+    return graph.trace_fraud_funds(stored(_silver(spark, data_dir)))
 
 
 def fraud_senders_graph_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = checkpointed(_silver(spark, data_dir))
+    silver = stored(_silver(spark, data_dir))
     return graph.fraud_senders_graph_overlap(silver, analytics.fraud_senders(silver))
 
 
