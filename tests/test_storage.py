@@ -34,3 +34,11 @@ def test_lines_meet_without_their_hashed_keys(spark):
     shuffled = survivors._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
     assert "sha2" not in shuffled
     assert [r.transaction_id for r in survivors.collect()] == [keyed.first().transaction_id]
+
+
+def test_gathered_rows_are_written_as_they_lie(spark, scratch):
+    rows = spark.range(0, 100, 1, 2).withColumn("day", F.lit(1))
+    tables.append(rows, f"{scratch}/gathered", "day", gathered=True)
+    tables.append(rows, f"{scratch}/other", "day")
+    assert len(spark.read.parquet(f"{scratch}/gathered").inputFiles()) == 2
+    assert len(spark.read.parquet(f"{scratch}/other").inputFiles()) == 1
