@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from payguard.operators import transactions as txn
 from payguard.schemas import RAW_SCHEMA
 from payguard.sources import tables
+from payguard.streaming import jobs as stream_jobs
 
 PAYMENT = (1, "PAYMENT", 10.0, "C1", 20.0, 10.0, "M1", 0.0, 0.0, 0, 0)
 
@@ -42,3 +43,18 @@ def test_gathered_rows_are_written_as_they_lie(spark, scratch):
     tables.append(rows, f"{scratch}/other", "day")
     assert len(spark.read.parquet(f"{scratch}/gathered").inputFiles()) == 2
     assert len(spark.read.parquet(f"{scratch}/other").inputFiles()) == 1
+
+
+def test_lines_of_a_micro_batch_are_numbered_where_they_were_read(spark):
+    batch = spark.createDataFrame([PAYMENT, PAYMENT], RAW_SCHEMA).withColumns(
+        {"file_name": F.lit("paysim_transactions_20240301.csv"), txn.ARRIVED: F.current_timestamp()}
+    )
+    batch = batch.coalesce(1).withColumn("file_path", F.concat(F.lit("/in/"), "file_name"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the files were large
+    try:
+        numbered = stream_jobs._numbered(batch)
+        assert sorted(r.line_no for r in numbered.collect()) == [1, 2]
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
