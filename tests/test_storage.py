@@ -58,3 +58,14 @@ def test_lines_of_a_micro_batch_are_numbered_where_they_were_read(spark):
         assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_lines_of_files_travel_without_their_hashed_keys(spark):
+    lines = spark.createDataFrame([PAYMENT, PAYMENT], RAW_SCHEMA).withColumns(
+        {"file_path": F.lit("a.csv"), "line_no": F.lit(1), "ingestion_date": F.current_date()}
+    )
+    lines = lines.withColumn(txn.ARRIVED, F.current_timestamp())
+    keyed = txn.keyed_batch(lines, txn.ARRIVED)
+    latest = txn.last_to_arrive(txn.surviving_lines_of_files(txn.with_violations(keyed)))
+    assert "sha2" not in latest._jdf.queryExecution().executedPlan().toString()
+    assert [r.transaction_id for r in txn.keyed_and_scored(latest).collect()] == [keyed.first().transaction_id]
