@@ -1,10 +1,13 @@
 """What the jobs keep and shuffle for their rows. All payments are made up for the tests."""
 
+import datetime
 import os
+from unittest import mock
 
 from pyspark.sql import functions as F
 
 from payguard.operators import transactions as txn
+from payguard.plans import jobs
 from payguard.schemas import RAW_SCHEMA
 from payguard.sources import tables
 from payguard.streaming import jobs as stream_jobs
@@ -37,14 +40,6 @@ def test_lines_meet_without_their_hashed_keys(spark):
     assert [r.transaction_id for r in survivors.collect()] == [keyed.first().transaction_id]
 
 
-def test_gathered_rows_are_written_as_they_lie(spark, scratch):
-    rows = spark.range(0, 100, 1, 2).withColumn("day", F.lit(1))
-    tables.append(rows, f"{scratch}/gathered", "day", gathered=True)
-    tables.append(rows, f"{scratch}/other", "day")
-    assert len(spark.read.parquet(f"{scratch}/gathered").inputFiles()) == 2
-    assert len(spark.read.parquet(f"{scratch}/other").inputFiles()) == 1
-
-
 def test_lines_of_a_micro_batch_are_numbered_where_they_were_read(spark):
     batch = spark.createDataFrame([PAYMENT, PAYMENT], RAW_SCHEMA).withColumns(
         {"file_name": F.lit("paysim_transactions_20240301.csv"), txn.ARRIVED: F.current_timestamp()}
@@ -69,3 +64,24 @@ def test_lines_of_files_travel_without_their_hashed_keys(spark):
     latest = txn.last_to_arrive(txn.surviving_lines_of_files(txn.with_violations(keyed)))
     assert "sha2" not in latest._jdf.queryExecution().executedPlan().toString()
     assert [r.transaction_id for r in txn.keyed_and_scored(latest).collect()] == [keyed.first().transaction_id]
+
+
+def test_gathered_rows_are_written_as_they_lie(spark, scratch):
+    rows = spark.range(0, 100, 1, 2).withColumn("day", F.lit(1))
+    tables.append(rows, f"{scratch}/gathered", "day", gathered=True)
+    tables.append(rows, f"{scratch}/other", "day")
+    assert len(spark.read.parquet(f"{scratch}/gathered").inputFiles()) == 2
+    assert len(spark.read.parquet(f"{scratch}/other").inputFiles()) == 1
+
+
+def test_upserted_payments_are_stored_without_their_keys(spark, scratch):
+    lines = spark.createDataFrame([PAYMENT], RAW_SCHEMA).withColumns(
+        {"source_file": F.lit("a.csv"), "ingestion_date": F.lit("2024-03-01").cast("date")}
+    )
+    wh = tables.Warehouse(scratch)
+    with mock.patch.object(tables, "briefly_stored", wraps=tables.briefly_stored) as kept:
+        for day in (1, 2):
+            jobs.upsert_silver(spark, wh, lines, datetime.datetime(2024, 4, day), finish=txn.keyed_and_scored)
+    assert "transaction_id" not in kept.call_args_list[0].args[0].columns
+    silver = tables.read_table(spark, wh.path(tables.SILVER)).collect()
+    assert [r.silver_processing_timestamp.day for r in silver] == [2]
