@@ -39,12 +39,14 @@ def fingerprints(documents: DataFrame, shingle: int = 3, id_column: str = "doc_i
     source = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(rows):
-            marks = _fingerprints(batch.column("text"), shingle)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(marks)], ["id", "fingerprint"])
+    return source.mapInArrow(lambda rows: marked_batches(rows, shingle), f"id {id_type}, fingerprint long")
 
-    return source.mapInArrow(batches, f"id {id_type}, fingerprint long")
+
+def marked_batches(rows: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """``id, fingerprint`` of batches of ``id, text``. Words take many times a text's memory, so few are split at once."""
+    for batch in pieces(rows, limit=2 << 20):
+        marks = _fingerprints(batch.column("text"), shingle)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(marks)], ["id", "fingerprint"])
 
 
 def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:

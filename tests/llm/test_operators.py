@@ -61,6 +61,20 @@ def test_simhash_groups(documents, rows):
     assert found == {d: (marks[d], group[d]) for d in marks}
 
 
+def test_fingerprints_of_a_large_batch_take_little_memory():
+    texts = pa.array(["a bc d " * 20000] * 80)
+    rows = pa.RecordBatch.from_arrays([pa.array(range(80)), texts], ["id", "text"])
+    usual = pa.default_memory_pool()
+    counted = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(counted)
+    try:
+        marks = [m for batch in simhash.marked_batches([rows], 3) for m in batch.column("fingerprint").to_pylist()]
+    finally:
+        pa.set_memory_pool(usual)
+    assert len(marks) == 80 and len(set(marks)) == 1
+    assert counted.max_memory() < 3 * texts.nbytes
+
+
 def test_spanning_links_connect_a_dense_group():
     marks = np.random.default_rng(2).integers(0, 256, 200)
     left, right = simhash.spanning_links(marks, 3)
