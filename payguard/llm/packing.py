@@ -12,6 +12,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,10 @@ class WordTokenizer:
     def __init__(self, file: str, remembered: int = 32 << 20):
         self._tokenizer = Tokenizer.from_file(file)
         self._remembered = remembered
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._closes = np.zeros(self._tokenizer.get_vocab_size() if suffix else 0, bool)
+        if suffix:
+            self._closes[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -59,15 +64,33 @@ class WordTokenizer:
             self.forget()
         if new := [p for p in parts if p not in self._known]:
             self._size += sum(map(len, new)) + WORD_SIZE * len(new)
-            self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
-            for start in range(0, len(new), WORDS_AT_ONCE):
-                found = self._tokenizer.encode_batch_fast(new[start : start + WORDS_AT_ONCE], add_special_tokens=False)
-                ids = [np.array(e.ids, np.uint32) for e in found]
-                self._ids.append(np.concatenate(ids))
-                self._bounds.append(self._bounds[-1][-1] + np.cumsum([len(own) for own in ids]))
+            letters = [p for p in new if p.isalpha()] if len(self._closes) else []
+            others = [p for p in new if not p.isalpha()] if letters else new
+            for words, encode in ((letters, self._encode_joined), (others, self._encode_each)):
+                self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
+                for start in range(0, len(words), WORDS_AT_ONCE):
+                    ids, lengths = encode(words[start : start + WORDS_AT_ONCE])
+                    self._ids.append(ids)
+                    self._bounds.append(self._bounds[-1][-1] + np.cumsum(lengths))
             self._ids, self._bounds = [np.concatenate(self._ids)], [np.concatenate(self._bounds)]
         return self._ids[0], self._bounds[0], np.array([self._known[p] for p in parts], np.int64)
 
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
+        """The ids of some words, and how many each has."""
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), [len(own) for own in ids]
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray | list[int]]:
+        """:meth:`_encode_each` for words of letters, as one text, which takes half the time.
+
+        Each such word ends with the only one of its ids that closes a word. If
+        there are more of these than words, some word was split after all.
+        """
+        joined = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, np.uint32)
+        ends = np.flatnonzero(self._closes[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode_each(words)
+
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
         words = split_words(texts, lower=False)

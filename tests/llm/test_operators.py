@@ -166,6 +166,22 @@ def test_tokenizer_on_unusual_letters():
         assert [ids.tolist() for ids in encode(pa.array(own))] == expected
 
 
+def test_words_of_letters_are_encoded_together(monkeypatch):
+    encode, given = packing.WordTokenizer(TOKENIZER), []
+    plain = encode._tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(encode, "_tokenizer", Counting())
+    words = [f"{a}{b}{c}ing" for a in "abcdefghij" for b in "aeiouäé" for c in "klmnopß"]
+    text = " ".join([*words, "it's", "x1,y2", *words[:3]])
+    assert next(encode(pa.array([text]))).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(given) < 10
+
+
 def test_likelihoods(documents, rows):
     model = likelihood.train(documents)
     counts = Counter(w for _, text, *_ in rows for w in [*words_of(text), None])
