@@ -4,11 +4,13 @@ import datetime
 import os
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from payguard.operators import transactions as txn
 from payguard.plans import jobs
-from payguard.schemas import RAW_SCHEMA
+from payguard.plans.layers import Landing
+from payguard.schemas import LINE_SCHEMA, LISTING_SCHEMA, RAW_SCHEMA
 from payguard.sources import tables
 from payguard.streaming import jobs as stream_jobs
 
@@ -74,6 +76,32 @@ def test_gathered_rows_are_written_as_they_lie(spark, scratch):
     assert len(spark.read.parquet(f"{scratch}/other").inputFiles()) == 1
 
 
+@pytest.mark.parametrize(("rows_together", "shuffled"), [(2, False), (3, True)])
+def test_bronze_gathers_only_lines_that_lie_apart(spark, scratch, monkeypatch, rows_together, shuffled):
+    path = "/in/paysim_transactions_20240301.csv"
+    lines = spark.createDataFrame([(path, n, *PAYMENT) for n in (1, 2)], LINE_SCHEMA).coalesce(1)
+    landing = Landing(spark.createDataFrame([(path, path[4:], 100, 1)], LISTING_SCHEMA), lines)
+    monkeypatch.setattr(tables, "ROWS_TOGETHER", rows_together, raising=False)
+    hint, hints = type(lines).hint, []
+    monkeypatch.setattr(type(lines), "hint", lambda frame, *what: hints.append(what) or hint(frame, *what))
+    wh = tables.Warehouse(scratch)
+    jobs.ingest_bronze(spark, landing, wh)
+    assert tables.read_table(spark, wh.path(tables.BRONZE)).count() == 2
+    assert (("rebalance", "ingestion_date") in hints) == shuffled
+
+
+def test_an_upsert_looks_for_earlier_rows_without_whole_keys(spark, scratch):
+    lines = spark.createDataFrame([PAYMENT], RAW_SCHEMA).withColumns(
+        {"source_file": F.lit("a.csv"), "ingestion_date": F.lit("2024-03-01").cast("date")}
+    )
+    wh = tables.Warehouse(scratch)
+    with mock.patch.object(tables, "briefly_stored", wraps=tables.briefly_stored) as kept:
+        for day in (1, 2):
+            jobs.upsert_silver(spark, wh, lines, datetime.datetime(2024, 4, day), finish=txn.keyed_and_scored)
+    assert "transaction_id" not in kept.call_args_list[1].args[0].columns
+    assert tables.read_table(spark, wh.path(tables.SILVER)).count() == 1
+
+
 def test_upserted_payments_are_stored_without_their_keys(spark, scratch):
     lines = spark.createDataFrame([PAYMENT], RAW_SCHEMA).withColumns(
         {"source_file": F.lit("a.csv"), "ingestion_date": F.lit("2024-03-01").cast("date")}
