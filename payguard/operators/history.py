@@ -31,10 +31,14 @@ def silver_history(validated: DataFrame) -> DataFrame:
 
     ``validated`` has the run of each line in ``valid_from``. The current
     version has no ``valid_to``. Each run validates and dedupes its own lines.
+    The versions of a payment lie together by the text of its key from then on,
+    so following them shuffles nothing more.
     """
-    versions = txn.scored_transactions(txn.surviving_lines(validated, apart=[VALID_FROM]))
-    runs_of_key = Window.partitionBy("transaction_id").orderBy(VALID_FROM)
-    return versions.withColumn(VALID_TO, F.lead(VALID_FROM).over(runs_of_key))
+    versions = txn.surviving_lines_by_text(validated, apart=[VALID_FROM])
+    runs_of_key = Window.partitionBy(txn.KEY_TEXT).orderBy(VALID_FROM)
+    versions = versions.withColumn(VALID_TO, F.lead(VALID_FROM).over(runs_of_key))
+    versions = versions.withColumn("transaction_id", F.sha2(txn.KEY_TEXT, 256)).drop(txn.KEY_TEXT)
+    return txn.scored_transactions(versions)
 
 
 def silver_as_of(history: DataFrame, day: datetime.date) -> DataFrame:
