@@ -5,8 +5,10 @@ import os
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from payguard.operators import history
 from payguard.operators import transactions as txn
 from payguard.plans import jobs
 from payguard.plans.layers import Landing
@@ -42,6 +44,35 @@ def test_lines_meet_without_their_hashed_keys(spark):
     assert [r.transaction_id for r in survivors.collect()] == [keyed.first().transaction_id]
 
 
+def test_lines_are_combined_only_after_they_have_met(spark):
+    lines = spark.createDataFrame([PAYMENT, PAYMENT], RAW_SCHEMA).withColumns(
+        {"file_path": F.lit("a.csv"), "line_no": F.lit(1), "ingestion_date": F.current_date(), txn.ARRIVED: F.lit(1)}
+    )
+    validated = txn.with_violations(txn.keyed_batch(lines, txn.ARRIVED))
+    runs = validated.withColumn(history.VALID_FROM, F.current_date())
+    for decided in (txn.surviving_lines(validated), txn.surviving_lines_of_files(validated), history.silver_history(runs)):
+        above, *below = decided._jdf.queryExecution().executedPlan().toString().split("Exchange")
+        assert len(below) == 1 and "Aggregate" in above and "Aggregate" not in below[0]
+        assert decided.count() == 1
+
+
+def test_partitions_are_written_side_by_side(spark, scratch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during = spark.conf.get(name), []
+    rows = spark.range(9).withColumn("part", F.col("id") % 3)
+    parquet = DataFrameWriter.parquet
+
+    def noted(writer, *args, **kwargs):
+        during.append(int(spark.conf.get(name)))
+        return parquet(writer, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noted):
+        tables.append(rows, scratch, "part", gathered=True)
+        tables.replace_partitions(spark, rows.filter("part < 2"), scratch, "part", [0, 1, 2])
+    assert min(during[:2]) > 0 and spark.conf.get(name) == before
+    assert sorted(r.id for r in tables.read_table(spark, scratch).collect()) == [0, 1, 3, 4, 6, 7]
+
+
 def test_lines_of_a_micro_batch_are_numbered_where_they_were_read(spark):
     batch = spark.createDataFrame([PAYMENT, PAYMENT], RAW_SCHEMA).withColumns(
         {"file_name": F.lit("paysim_transactions_20240301.csv"), txn.ARRIVED: F.current_timestamp()}
