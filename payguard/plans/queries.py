@@ -279,8 +279,12 @@ def sample_by_type(spark: SparkSession, data_dir: str, fraction: float = 0.01, s
 # --- dashboard and ad hoc SQL ------------------------------------------------------------
 
 def payment_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = _silver(spark, data_dir).select("transaction_id", "sender_id", "receiver_id", "step", "amount")
-    return analytics.payment_in_context(stored(silver))
+    """Each payment against its sender's earlier behaviour; keys travel as bytes, half as long as their digits."""
+    silver = _silver(spark, data_dir).select(
+        F.unhex("transaction_id").alias("transaction_id"), "sender_id", "receiver_id", "step", "amount"
+    )
+    context = analytics.payment_in_context(stored(silver))
+    return context.withColumn("transaction_id", F.lower(F.hex("transaction_id")))
 
 
 LAYER_VIEWS = ("bronze_transactions", "silver_transactions", "gold_fraud_daily_summary")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from payguard.operators import history
 from payguard.operators import transactions as txn
-from payguard.plans import jobs
+from payguard.plans import jobs, queries
 from payguard.plans.layers import Landing
 from payguard.schemas import LINE_SCHEMA, LISTING_SCHEMA, RAW_SCHEMA
 from payguard.sources import tables
@@ -56,6 +56,17 @@ def test_lines_are_combined_only_after_they_have_met(spark):
         assert decided.count() == 1
 
 
+def test_payments_in_context_carry_their_keys_as_bytes(spark, scratch):
+    path = "/in/paysim_transactions_20240301.csv"
+    spark.createDataFrame([(path, path[4:], 9, 1)], LISTING_SCHEMA).write.parquet(f"{scratch}/landing_files.parquet")
+    spark.createDataFrame([(path, 1, *PAYMENT)], LINE_SCHEMA).write.parquet(f"{scratch}/payment_lines.parquet")
+    with mock.patch.object(queries, "stored", side_effect=tables.stored) as kept:
+        context = queries.payment_in_context(spark, scratch)
+    assert dict(kept.call_args.args[0].dtypes)["transaction_id"] == "binary"
+    silver = queries.scored_transactions(spark, scratch)
+    assert [r.transaction_id for r in context.collect()] == [r.transaction_id for r in silver.collect()]
+
+
 def test_partitions_are_written_side_by_side(spark, scratch):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before, during = spark.conf.get(name), []
