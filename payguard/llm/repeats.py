@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payguard.llm.words import pieces, split_words, string_bytes, strings
-from payguard.sources.tables import checkpointed
+from payguard.sources.tables import stored
 
 _RNG = np.random.default_rng(2024)
 BYTE_CODES = _RNG.integers(1, 1 << 63, 256, np.uint64)
@@ -148,7 +148,7 @@ def repeated_spans(texts: DataFrame, length: int = 400, seed: int = 240, bucket:
     others = Window.partitionBy("key")
     differ = F.max("shared").over(others) | (F.min("content").over(others) != F.max("content").over(others))
     met = met.withColumn("differ", differ & ~F.col("settled") & (F.col("copy") == 1)).filter("whole OR differ")
-    marked = checkpointed(met.select("id", "anchor", "start", "count", "offset", "whole", "differ"))
+    marked = stored(met.select("id", "anchor", "start", "count", "offset", "whole", "differ"))
     spans = marked.filter("whole").select("id", "start", (F.col("start") + F.col("count") - 1 + length).alias("end"))
     cut = _cut(texts, marked.filter("differ"), length, bucket)
     return spans.unionByName(_repeats_by_sorting(cut, length))
@@ -223,7 +223,7 @@ def _cut(texts: DataFrame, blocks: DataFrame, length: int, bucket: int) -> DataF
 def _repeats_by_sorting(blocks: DataFrame, length: int) -> DataFrame:
     """``id, start, end`` of strings that repeat among the suffixes of the blocks."""
     parts = blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = checkpointed(blocks).repartitionByRange(int(parts), "anchor", "bucket").sortWithinPartitions("anchor", "bucket")
+    ranged = stored(blocks).repartitionByRange(int(parts), "anchor", "bucket").sortWithinPartitions("anchor", "bucket")
     id_type = blocks.schema["id"].dataType.simpleString()
 
     def marked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +260,7 @@ def _repeats_by_sorting(blocks: DataFrame, length: int) -> DataFrame:
             )
 
     schema = f"id {id_type}, start long, end long, repeated boolean, digest long"
-    found = checkpointed(ranged.mapInArrow(marked, schema))
+    found = stored(ranged.mapInArrow(marked, schema))
     across = found.filter(F.col("digest").isNotNull())
     twice = F.count(F.lit(1)).over(Window.partitionBy("digest")) > 1
     across = across.withColumn("twice", twice).filter("twice")

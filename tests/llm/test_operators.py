@@ -391,3 +391,9 @@ def test_odd_rows_empty_tables_and_clashing_columns(spark, name):
     if name != "leaks":
         assert len(result) == len(rows)
     assert OPERATORS[name](spark.createDataFrame([], SCHEMA + clashing)).collect() == []
+
+
+def test_found_passages_are_kept_as_compressed_columns(spark):
+    texts = spark.createDataFrame([(n, "made up " * 60) for n in (1, 2)], "id long, text string")
+    spans = repeats.repeated_spans(texts)
+    assert spans.inputFiles() and {r.id for r in spans.collect()} == {1, 2}
