@@ -25,6 +25,8 @@ from payguard.llm.words import Words, pieces, split_words, strings
 UNDETERMINED = "und"
 DISCOUNT = 0.75
 ALPHABET = 1 << 16
+#: Bytes of text whose words are weighed at once; each character takes some hundred bytes meanwhile.
+BATCH_BYTES = 4 << 20
 
 
 def letter_words(texts: pa.Array) -> Words:
@@ -216,7 +218,7 @@ def predict(
     shared = documents.sparkSession.sparkContext.broadcast(models)
 
     def predicted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(rows):
+        for batch in pieces(rows, limit=BATCH_BYTES):
             if shared.value is None:
                 best, score, usual = np.full(batch.num_rows, -1), np.zeros(batch.num_rows), np.zeros(batch.num_rows, bool)
                 names = [UNDETERMINED]
